@@ -102,6 +102,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     return nan_to_null(df)
 
 
+def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A table as stored, without the declared schema, to check what a file brings.
+
+    CSV columns come back as text (no type inference), so only names compare.
+    """
+    path = table_path(base_dir, name, fmt)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    return spark.read.option("header", True).csv(path)
+
+
 def train_users(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, base_dir, "train_users", fmt)
 
