@@ -1,4 +1,4 @@
-"""User-table queries against their reference SQL, plus rule edge cases."""
+"""Queries against their reference SQL over the test tables, plus rule edge cases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import age as age_rules
 from tripcast.functions import dates
-from tripcast.plans import user_reports, users
+from tripcast.plans import session_reports, user_reports, users
 from tests.oracle import assert_same_rows, duckdb_frame
 
 
@@ -16,7 +16,7 @@ def _sql_queries(module):
             if name.endswith("_SQL") and not name.startswith("_") and getattr(module, name)]
 
 
-CASES = _sql_queries(users) + _sql_queries(user_reports)
+CASES = _sql_queries(users) + _sql_queries(user_reports) + _sql_queries(session_reports)
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
