@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import age as age_rules
 from tripcast.functions import dates
-from tripcast.plans import session_reports, user_reports, users
+from tripcast.plans import dimensions, session_reports, user_reports, users
 from tests.oracle import assert_same_rows, duckdb_frame
 
 
@@ -16,7 +16,8 @@ def _sql_queries(module):
             if name.endswith("_SQL") and not name.startswith("_") and getattr(module, name)]
 
 
-CASES = _sql_queries(users) + _sql_queries(user_reports) + _sql_queries(session_reports)
+CASES = (_sql_queries(users) + _sql_queries(user_reports) + _sql_queries(session_reports)
+         + _sql_queries(dimensions))
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
