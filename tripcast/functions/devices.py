@@ -7,9 +7,14 @@ device sets no flag.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LITERAL_ALTERNATION = re.compile(r"[A-Za-z0-9_ ]+(\|[A-Za-z0-9_ ]+)*")
+
 # Flag suffix -> unanchored, case-sensitive regular expression over the device text.
 DEVICE_PATTERNS = {
     "Desktop": "Desktop",
@@ -23,9 +28,20 @@ DEVICE_PATTERNS = {
 }
 
 
+def matches_anywhere(c: Column, pattern: str) -> Column:
+    """Unanchored, case-sensitive regex match; plain word alternations use ``contains``.
+
+    ``'Tablet|iPad'`` becomes ``contains('Tablet') OR contains('iPad')``, which
+    has the same meaning and avoids the regex engine on the hot path.
+    """
+    if _LITERAL_ALTERNATION.fullmatch(pattern):
+        return reduce(lambda a, b: a | b, [c.contains(word) for word in pattern.split("|")])
+    return c.rlike(pattern)
+
+
 def regex_flag(c: Column, pattern: str) -> Column:
     """1 when ``pattern`` matches somewhere in ``c``; 0 otherwise, NULL included."""
-    return F.coalesce(c.rlike(pattern), F.lit(False)).cast("int")
+    return F.coalesce(matches_anywhere(c, pattern), F.lit(False)).cast("int")
 
 
 def device_flags(c: Column, prefix: str, patterns: dict[str, str] | None = None) -> list[Column]:

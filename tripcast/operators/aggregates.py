@@ -18,7 +18,7 @@ where ``g1`` and ``g2`` are Spark's population skewness and excess kurtosis.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -81,6 +81,22 @@ def distinct_counts(cols: list[str], suffix: str = "_uniques") -> list[Column]:
     return [F.count_distinct(F.col(c)).alias(f"{c}{suffix}") for c in cols]
 
 
+def distinct_counts_by(df: DataFrame, key: str, cols: list[str], suffix: str = "_uniques") -> DataFrame:
+    """Per key, exact distinct non-null counts of several columns, as a narrow plan.
+
+    The columns are unpivoted to ``(key, column index, value)``, deduplicated
+    (partially in each map task, then after a shuffle on the triple, which also
+    spreads a hot key over many tasks) and counted per key. Rows stay three
+    columns wide, unlike fusing distinct counts into a wide aggregation. Keys
+    whose values are all null are absent; callers fill them with 0.
+    """
+    entries = [F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)]
+    long = (df.select(F.col(key), F.explode(F.array(*entries)).alias("e"))
+            .select(key, "e.k", "e.v").filter(F.col("v").isNotNull()).distinct())
+    return long.groupBy(key).agg(
+        *[F.count(F.when(F.col("k") == i, 1)).alias(f"{c}{suffix}") for i, c in enumerate(cols)])
+
+
 def any_flags(flag_cols: list[Column], names: list[str]) -> list[Column]:
     """1 if any row of the group sets the flag, else 0."""
     return [F.coalesce(F.max(c), F.lit(0)).cast("int").alias(n) for c, n in zip(flag_cols, names)]

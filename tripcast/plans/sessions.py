@@ -1,11 +1,12 @@
 """Per-user summaries of the web session log.
 
 The log is the fact table: it grows with traffic and one crawler-like user may
-own a large share of it. Every summary here is one ``groupBy('user_id').agg``
-of algebraic aggregates, so each map task combines its rows per user before the
+own a large share of it. The statistics are one ``groupBy('user_id').agg`` of
+algebraic aggregates, so each map task combines its rows per user before the
 shuffle and the hot user costs one partial row per task, not its raw rows.
-Exact distinct counts are planned by Spark as an Expand plus two-level
-aggregation, which also never holds a user's values in one buffer.
+Exact distinct counts run as a separate narrow plan (unpivot, deduplicate,
+count) whose result is joined on ``user_id``: both sides are already
+partitioned by user, and no user's value set is ever held in one buffer.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.devices import DEVICE_PATTERNS, regex_flag
-from tripcast.operators.aggregates import any_flags, distinct_counts, moments, non_null_counts
+from tripcast.operators.aggregates import any_flags, distinct_counts_by, moments, non_null_counts
 from tripcast.operators.reshape import pivot_stats
 from tripcast.sources import tables
 
@@ -51,8 +52,11 @@ def type_stat_aggs(action_types: dict[str, str] = ACTION_TYPES) -> list:
                        ["sum", "mean", "std"], pattern="at_{stat}_{name}")
 
 
-def count_aggs() -> list:
-    return non_null_counts(COUNTED_COLUMNS) + distinct_counts(COUNTED_COLUMNS)
+def _with_uniques(known: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join exact distinct counts to per-user totals; both sides are partitioned by user."""
+    uniques = distinct_counts_by(known, "user_id", COUNTED_COLUMNS)
+    names = [f"{c}_uniques" for c in COUNTED_COLUMNS]
+    return totals.join(uniques, "user_id", "left").fillna(0, subset=names)
 
 
 def device_flag_aggs(prefix: str = "S_", patterns: dict[str, str] = DEVICE_PATTERNS) -> list:
@@ -63,9 +67,13 @@ def device_flag_aggs(prefix: str = "S_", patterns: dict[str, str] = DEVICE_PATTE
 def summarise_sessions(sessions: DataFrame, action_types: dict[str, str] = ACTION_TYPES,
                        device_patterns: dict[str, str] = DEVICE_PATTERNS) -> DataFrame:
     """One row per non-null user: moments, per-type stats, counts, distinct counts, flags."""
-    aggs = (moment_aggs() + type_stat_aggs(action_types) + count_aggs()
+    known = _known_users(sessions)
+    aggs = (moment_aggs() + type_stat_aggs(action_types) + non_null_counts(COUNTED_COLUMNS)
             + device_flag_aggs("S_", device_patterns))
-    return _known_users(sessions).groupBy("user_id").agg(*aggs)
+    summary = _with_uniques(known, known.groupBy("user_id").agg(*aggs))
+    flags = [f"S_{n}" for n in device_patterns]
+    rest = [c for c in summary.columns if c not in flags]
+    return summary.select(*rest, *flags)
 
 
 def session_moments_of(sessions: DataFrame) -> DataFrame:
@@ -73,7 +81,8 @@ def session_moments_of(sessions: DataFrame) -> DataFrame:
 
 
 def session_counts_of(sessions: DataFrame) -> DataFrame:
-    return _known_users(sessions).groupBy("user_id").agg(*count_aggs())
+    known = _known_users(sessions)
+    return _with_uniques(known, known.groupBy("user_id").agg(*non_null_counts(COUNTED_COLUMNS)))
 
 
 def session_device_flags_of(sessions: DataFrame) -> DataFrame:
