@@ -225,3 +225,26 @@ SELECT country_destination, count(*) AS users, count(CASE WHEN requested THEN 1
        count(CASE WHEN requested THEN 1 END) / count(*) AS share
 FROM train_users t JOIN s ON t.id = s.user_id GROUP BY country_destination
 """
+
+
+def ingest_sessions_to(spark: SparkSession, data_dir: str, out_path: str, fmt: str = "parquet") -> DataFrame:
+    """Read the log with its declared schema (NaN seconds become NULL) and write it.
+
+    Every row is kept as it is: repeats, rows without a user and rows of
+    unknown users. The write is a map-only job, one file per input split.
+    """
+    tables.web_sessions(spark, data_dir, fmt).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table, written under the session's checkpoint folder."""
+    from tripcast.session import work_dir
+    return ingest_sessions_to(spark, data_dir, work_dir(spark, "sessions"))
+
+
+INGEST_SESSIONS_SQL = """
+SELECT user_id, action, action_type, action_detail, device_type,
+       CASE WHEN isnan(secs_elapsed) THEN NULL ELSE secs_elapsed END AS secs_elapsed
+FROM web_sessions
+"""

@@ -15,7 +15,9 @@ from tripcast.functions import age as age_rules
 from tripcast.functions import dates
 from tripcast.operators import checks
 from tripcast.operators.checks import DataCheckError, union_schema_report
+from tripcast.operators.reshape import one_hot_encode
 from tripcast.operators.splits import AGE_SPLIT_SEED, DESTINATION_SPLIT_SEED, two_way_side, three_way_side
+from tripcast.operators.vocabulary import fit_vocabularies
 from tripcast.plans.users import filled_affiliate, normalised_gender
 from tripcast.sources import tables
 
@@ -347,6 +349,26 @@ FROM v WHERE value IS NOT NULL GROUP BY column_name, value
 """
 
 
+def one_hot_users_of(users: DataFrame, columns: list[str] = CATEGORY_COLUMNS,
+                     vocabularies: dict[str, list[str]] | None = None) -> DataFrame:
+    """``id`` and one 0/1 column ``<column>_<value>`` per level of each category.
+
+    Categories are normalised as in the user features (gender lower-cased, a
+    missing affiliate tracker is ``Unknown``). Vocabularies are fitted over
+    the given rows unless passed in; a null or unseen value encodes as all zeros.
+    """
+    normal = {"gender": normalised_gender(), "first_affiliate_tracked": filled_affiliate()}
+    wide = users.select("id", *[normal.get(c, F.col(c)).alias(c) for c in columns])
+    if vocabularies is None:
+        vocabularies = fit_vocabularies(wide, columns)
+    return one_hot_encode(wide, {c: vocabularies[c] for c in columns})
+
+
+def one_hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator columns for every category level of labelled and scoring users."""
+    return one_hot_users_of(tables.all_users(spark, data_dir))
+
+
 def check_union_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scoring-table column: present in the labelled table, with the same type?"""
     return union_schema_report(spark, tables.read_raw(spark, data_dir, "train_users"),
