@@ -1,11 +1,14 @@
 """Approximate summaries of the web session log.
 
-Each report is one aggregation whose per-group state is a fixed-size sketch
-(HyperLogLog++ registers for distinct counts, Greenwald-Khanna summaries for
+Each report is one aggregation whose per-group state is a bounded sketch
+(DataSketches HLL for distinct counts, Greenwald-Khanna summaries for
 quantiles). Sketches are built per map task and merged after the shuffle, so a
 user or device type that owns a third of the log sends one small state per
 task instead of its rows, and memory per group stays bounded however hot the
-group is.
+group is. The HLL sketch starts as a short list of hashed values and only
+grows to its register array past a few hundred distinct values, so millions
+of users with modest counts cost a few bytes each in the partial aggregate
+(a fixed-register HyperLogLog++ would take kilobytes per user per task).
 """
 
 from __future__ import annotations
@@ -15,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tripcast.sources import tables
 
-# Relative standard deviation of the HyperLogLog++ distinct counts (1%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2^12 registers, about 1.6% relative error
+# once past exact list mode; device types get 2^14 (about 0.8%).
+USER_LG_K = 12
+DEVICE_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most rows / 1000.
 QUANTILE_ACCURACY = 1000
 # Quantiles of seconds elapsed reported per action type.
@@ -24,8 +29,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 TOP_ACTIONS = 20
 
 
+def distinct_estimate(column: str, lg_k: int) -> F.Column:
+    """Estimated number of distinct non-null values of ``column`` (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("long")
+
+
 def approx_distinct_actions_per_user(spark: SparkSession, data_dir: str,
-                                     rsd: float = DISTINCT_RSD) -> DataFrame:
+                                     lg_k: int = USER_LG_K) -> DataFrame:
     """Per user id, the estimated number of distinct non-null actions.
 
     Users whose rows all lack an action get 0.
@@ -33,16 +43,16 @@ def approx_distinct_actions_per_user(spark: SparkSession, data_dir: str,
     return (tables.web_sessions(spark, data_dir)
             .filter(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(F.approx_count_distinct("action", rsd).cast("long").alias("est_actions")))
+            .agg(distinct_estimate("action", lg_k).alias("est_actions")))
 
 
 def approx_distinct_users_per_device(spark: SparkSession, data_dir: str,
-                                     rsd: float = DISTINCT_RSD) -> DataFrame:
+                                     lg_k: int = DEVICE_LG_K) -> DataFrame:
     """Per device type, the exact row count and the estimated distinct users."""
     return (tables.web_sessions(spark, data_dir)
             .groupBy("device_type")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("user_id", rsd).cast("long").alias("est_users")))
+                 distinct_estimate("user_id", lg_k).alias("est_users")))
 
 
 def approx_secs_quantiles_by_action_type(spark: SparkSession, data_dir: str,
