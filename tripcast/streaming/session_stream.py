@@ -25,6 +25,18 @@ from tripcast.session import work_dir
 from tripcast.sources import tables
 
 LOG_COLUMNS = ["user_id", "action", "action_type", "action_detail", "device_type", "secs_elapsed"]
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    The seen (key, value) pairs grow with the log and have no event time to
+    expire them, so they belong on executor disk rather than in the heap.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
 
 
 def _stream_path(spark: SparkSession, source: str) -> str:
@@ -71,6 +83,7 @@ class UpsertTable:
 
 def run_available(df: DataFrame, table: UpsertTable, checkpoint: str, mode: str = "update") -> StreamingQuery:
     """Process everything available now from the checkpointed position, then stop."""
+    _state_on_disk(df.sparkSession)
     q = (df.writeStream.outputMode(mode).foreachBatch(table.write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -130,6 +143,7 @@ def run_user_activity(spark: SparkSession, source: str, result: str, checkpoint:
 def run_dedupe(spark: SparkSession, source: str, result: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct log row once to a Parquet table (exactly once across restarts)."""
+    _state_on_disk(spark)
     distinct = session_stream(spark, source, max_files_per_trigger).dropDuplicates(LOG_COLUMNS)
     q = (distinct.writeStream.outputMode("append").format("parquet").option("path", result)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
