@@ -35,6 +35,10 @@ def small_log(tmp_path_factory):
     return str(folder)
 
 
+def _pick(which: str, small_log: str, sf_mid: str, data_root: str) -> str:
+    return {"small": small_log, "mid": sf_mid, "odd": os.path.join(data_root, "odd")}[which]
+
+
 def _duck(data_dir: str, sql: str) -> pd.DataFrame:
     import duckdb
     con = duckdb.connect()
@@ -43,9 +47,9 @@ def _duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-@pytest.mark.parametrize("which", ["small", "mid"])
-def test_distinct_actions_per_user(spark, small_log, sf_mid, which):
-    data_dir = small_log if which == "small" else sf_mid
+@pytest.mark.parametrize("which", ["small", "mid", "odd"])
+def test_distinct_actions_per_user(spark, small_log, sf_mid, data_root, which):
+    data_dir = _pick(which, small_log, sf_mid, data_root)
     got = {r.user_id: r.est_actions for r in
            sketches.approx_distinct_actions_per_user(spark, data_dir).collect()}
     truth = _duck(data_dir, "SELECT user_id, count(DISTINCT action) AS n FROM web_sessions "
@@ -62,9 +66,9 @@ def test_distinct_actions_per_user(spark, small_log, sf_mid, which):
     assert close >= 0.95 * len(want)
 
 
-@pytest.mark.parametrize("which", ["small", "mid"])
-def test_distinct_users_per_device(spark, small_log, sf_mid, which):
-    data_dir = small_log if which == "small" else sf_mid
+@pytest.mark.parametrize("which", ["small", "mid", "odd"])
+def test_distinct_users_per_device(spark, small_log, sf_mid, data_root, which):
+    data_dir = _pick(which, small_log, sf_mid, data_root)
     got = {r.device_type: (r.rows, r.est_users) for r in
            sketches.approx_distinct_users_per_device(spark, data_dir).collect()}
     truth = _duck(data_dir, "SELECT device_type, count(*) AS rows, count(DISTINCT user_id) AS users "
@@ -76,9 +80,9 @@ def test_distinct_users_per_device(spark, small_log, sf_mid, which):
         assert abs(got[device][1] - users) <= bound
 
 
-@pytest.mark.parametrize("which", ["small", "mid"])
-def test_secs_quantiles(spark, small_log, sf_mid, which):
-    data_dir = small_log if which == "small" else sf_mid
+@pytest.mark.parametrize("which", ["small", "mid", "odd"])
+def test_secs_quantiles(spark, small_log, sf_mid, data_root, which):
+    data_dir = _pick(which, small_log, sf_mid, data_root)
     got = {r.action_type: r for r in sketches.approx_secs_quantiles_by_action_type(spark, data_dir).collect()}
     log = tables.web_sessions(spark, data_dir).toPandas()
     groups = {k: g for k, g in log.groupby("action_type", dropna=False)}
@@ -129,3 +133,16 @@ def test_one_hot_users(spark, sf_small):
     genders = {c for c in encoded.columns if c.startswith("gender_")}
     assert genders == {f"gender_{g.lower()}" for g in
                        users.select("gender").distinct().toPandas().gender.dropna()}
+
+
+def test_one_hot_names_survive_dots_and_collisions(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from tripcast.operators.reshape import one_hot_encode
+    df = spark.createDataFrame([("a", "Browser 2.0"), ("b", "Browser 2_0"), ("c", None)], "id string, b string")
+    out = one_hot_encode(df, {"b": ["Browser 2.0", "Browser 2_0"]})
+    assert out.columns == ["id", "b_Browser 2_0", "b_Browser 2_0__1"]
+    rows = {r.id: tuple(r)[1:] for r in out.collect()}
+    assert rows == {"a": (1, 0), "b": (0, 1), "c": (0, 0)}
+    packed = VectorAssembler(inputCols=out.columns[1:], outputCol="v").transform(out)
+    assert packed.count() == 3

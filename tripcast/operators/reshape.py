@@ -55,33 +55,45 @@ def flatten_dimension(df: DataFrame, key: str, codes: list[str], attributes: lis
 
 
 def indicator_name(column: str, value: str) -> str:
-    """Column name for the indicator of ``column == value``."""
-    return f"{column}_{value}"
+    """Column name for the indicator of ``column == value``.
 
+    Dots and backticks become ``_``: Spark reads a dot in a name as a struct
+    field access, so a level such as ``Browser 2.0`` must not keep it.
+    """
+    return f"{column}_{value}".replace(".", "_").replace("`", "_")
+
+
+def indicator_names(column: str, vocabulary: list[str], taken: set[str]) -> list[str]:
+    """Names for a column's indicators, unique against ``taken`` (which is updated).
 
-def one_hot_columns(column: str, vocabulary: list[str]) -> list[Column]:
+    A name that collides after cleaning gets the value's vocabulary position as
+    a suffix, so names depend only on the vocabulary.
+    """
+    names = []
+    for position, value in enumerate(vocabulary):
+        name = indicator_name(column, value)
+        if name in taken:
+            name = f"{name}__{position}"
+        if name in taken:
+            raise ValueError(f"one-hot column name {name!r} collides")
+        taken.add(name)
+        names.append(name)
+    return names
+
+
+def one_hot_columns(column: str, vocabulary: list[str], names: list[str] | None = None) -> list[Column]:
     """0/1 indicator per vocabulary value; NULL and unseen values give all zeros."""
     c = F.col(column)
-    return [F.coalesce(c == F.lit(v), F.lit(False)).cast("int").alias(indicator_name(column, v))
-            for v in vocabulary]
+    names = names or [indicator_name(column, v) for v in vocabulary]
+    return [F.coalesce(c == F.lit(v), F.lit(False)).cast("int").alias(n)
+            for v, n in zip(vocabulary, names)]
 
 
 def one_hot_encode(df: DataFrame, vocabularies: dict[str, list[str]]) -> DataFrame:
-    """Replace each vocabulary column by its indicator columns; others pass through.
-
-    Generated names must be unique; a collision (e.g. values that differ only in
-    case produce distinct names, but a value equal to another column's name
-    would not) raises instead of silently overwriting.
-    """
-    keep = [F.col(c) for c in df.columns if c not in vocabularies]
+    """Replace each vocabulary column by its indicator columns; others pass through."""
+    kept = [c for c in df.columns if c not in vocabularies]
+    taken = set(kept)
     new = []
     for column, vocab in vocabularies.items():
-        new.extend(one_hot_columns(column, vocab))
-    names = [c for c in df.columns if c not in vocabularies] + [
-        indicator_name(col, v) for col, vocab in vocabularies.items() for v in vocab]
-    if len(set(names)) != len(names):
-        seen, dup = set(), set()
-        for n in names:
-            (dup if n in seen else seen).add(n)
-        raise ValueError(f"one-hot column names collide: {sorted(dup)[:5]}")
-    return df.select(*keep, *new)
+        new.extend(one_hot_columns(column, vocab, indicator_names(column, vocab, taken)))
+    return df.select(*[F.col(f"`{c}`") for c in kept], *new)
