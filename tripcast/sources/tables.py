@@ -96,7 +96,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return nan_to_null(df)
