@@ -76,3 +76,25 @@ def test_split_shares(spark, sf_mid):
     total = sum(sides.values())
     assert abs(sides["train"] / total - 0.70) < 0.03
     assert abs(sides["validation"] / total - 0.15) < 0.03
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_feature_fill_report_matches_filled_table(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    report = {r.column_name: r for r in merge.feature_fill_report(spark, data_dir).collect()}
+    merged = merge.merge_features(spark, data_dir)
+    users = tables.all_users(spark, data_dir)
+    log_users = tables.web_sessions(spark, data_dir).select(F.col("user_id").alias("id"))
+    without_sessions = users.join(log_users, "id", "left_anti").count()
+    assert report["total_elapsed"].filled_rows == without_sessions
+    assert report["total_elapsed"].users == users.count()
+    pop = [c for c in report if c.startswith("population_")]
+    assert pop and all(report[c].fill_value == -1.0 for c in pop)
+    sentinels = merged.agg(*[F.count(F.when(F.col(c) == -1, 1)).alias(c) for c in pop]).first()
+    for c in pop:
+        assert report[c].filled_rows == sentinels[c]
+    zeros = merged.agg(*[F.count(F.when(F.col(f"`{c}`") == 0, 1)).alias(c)
+                         for c in report if c not in pop]).first()
+    for c in report:
+        if c not in pop:
+            assert report[c].fill_value == 0.0 and report[c].filled_rows <= zeros[c]
