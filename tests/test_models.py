@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,3 +100,34 @@ def test_feature_fill_report_matches_filled_table(spark, data_root, which):
     for c in report:
         if c not in pop:
             assert report[c].fill_value == 0.0 and report[c].filled_rows <= zeros[c]
+
+
+def test_ndcg_gain_matches_brute_force(spark, run):
+    model = run.model()
+    labels = list(model.stages[-1].getLabels())
+    rows = predict.with_split(run.matrix(spark)).filter(F.col(merge.FLAG))
+    scored = predict.ranked_gain_of(model.transform(rows), labels)
+    got = scored.select(merge.LABEL, "rawPrediction", predict.PREDICTED, "gain").collect()
+    hits = 0
+    for r in got:
+        scores = list(r.rawPrediction.toArray())
+        if r[merge.LABEL] in labels:
+            mine = scores[labels.index(r[merge.LABEL])]
+            rank = 1 + sum(s > mine for s in scores)
+            want = 1 / math.log2(rank + 1) if rank <= 5 else 0.0
+        else:
+            want = 0.0
+        assert r.gain == pytest.approx(want)
+        hits += r[merge.LABEL] == r[predict.PREDICTED]
+    mean_gain = sum(r.gain for r in got) / len(got)
+    assert mean_gain >= hits / len(got) - 1e-9
+
+
+def test_ndcg_of_made_up_scores(spark):
+    from pyspark.ml.linalg import Vectors
+    # Made-up confidences over three classes for the gain rule alone.
+    df = spark.createDataFrame([("a", Vectors.dense([0.9, 0.5, 0.1])), ("b", Vectors.dense([0.9, 0.5, 0.1])),
+                                ("c", Vectors.dense([0.2, 0.2, 0.1])), ("zz", Vectors.dense([0.3, 0.2, 0.1]))],
+                               [merge.LABEL, "rawPrediction"])
+    gains = {r[merge.LABEL]: r.gain for r in predict.ranked_gain_of(df, ["a", "b", "c"]).collect()}
+    assert gains == pytest.approx({"a": 1.0, "b": 1 / math.log2(3), "c": 0.5, "zz": 0.0})
