@@ -154,8 +154,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("id", F.explode("bands").alias("band")))
     buckets = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = tables.materialise(entries.join(buckets, "band"), "buckets")
-    sets = tables.materialise(
-        full_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), words), "shingle-sets")
+    # The hint keeps one plan at every size: texts are moved once and never sorted.
+    compared = members.select("id").distinct().hint("shuffle_hash")
+    sets = tables.materialise(full_sets(texts.join(compared, "id", "left_semi"), words), "shingle-sets")
     hubs = members.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = tables.materialise(verified(hubs, sets, percent), "hub-links")
     joined = connected_components(links)
