@@ -80,7 +80,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     key = F.shiftleft(F.xxhash64("norm"), 64 - key_bits)
     prints = tables.materialise(
         texts.select("id", key.alias("key"), F.sha2("norm", 256).alias("text_sha256")), "fingerprints")
-    suspects = (build_index(prints, bucket_entries, max_depth).filter("n_docs > 1").select("key"))
+    # The hint keeps one plan at every size: texts are moved once and never sorted.
+    suspects = build_index(prints, bucket_entries, max_depth).filter("n_docs > 1").select("key").hint("shuffle_hash")
     chains = (texts.withColumn("key", key).join(suspects, "key", "left_semi")
               .groupBy("key", "norm").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .select("key", F.sha2("norm", 256).alias("text_sha256"), "keep_id", "group_size"))
