@@ -89,7 +89,7 @@ class Repair:
         return out[::-1]
 
     def end(self) -> list[tuple]:
-        return self.release(len(self.turns), min(self.costs, key=lambda state: (self.costs[state], state)))
+        return self.release(len(self.turns), min(self.costs, key=lambda state: (self.costs[state], state == 0, state)))
 
 
 def render(role: int, text: str, action: str, template: str) -> str:
