@@ -29,10 +29,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")

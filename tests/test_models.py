@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.ml.boosting import BoostParams
+from tripcast.operators.metrics import majority_share_by
 from tripcast.plans import impute, merge, predict
 from tripcast.sources import tables
 
@@ -44,11 +45,16 @@ def test_impute_fills_every_age_and_keeps_known(spark, sf_small):
     assert row.train_rows > 0 and row.holdout_rows > 0 and row.rmse >= 0
 
 
-def test_age_model_no_worse_than_mean_on_holdout(spark, sf_mid):
-    users = impute.age_features(spark, sf_mid)
-    _, report = impute.fit_age_model(users, AGE_PARAMS)
-    baseline = impute.mean_baseline_rmse(users).first()["rmse"]
-    assert report.first().rmse <= baseline * 1.02
+def test_age_model_learns_a_planted_signal(spark, sf_small):
+    # Made-up ages: social sign-ups are 60, all others 25.
+    planted = F.when(F.col("signup_method") == "email", F.log1p(F.lit(25.0))).otherwise(F.log1p(F.lit(60.0)))
+    users = impute.age_features(spark, sf_small).withColumn(
+        impute.TARGET, F.when(F.col(impute.TARGET).isNotNull(), planted))
+    model, report = impute.fit_age_model(users, AGE_PARAMS)
+    row = report.first()
+    assert row.rmse < 0.3 * row.mean_rmse
+    filled = impute.impute_log_age(users, model).filter("age_imputed")
+    assert filled.select(F.round("age", 3)).distinct().count() > 1
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +62,22 @@ def run(spark, sf_small):
     return predict.destination_run(spark, sf_small, params=DEST_PARAMS, age_params=AGE_PARAMS)
 
 
-def test_classifier_beats_chance_on_test(spark, sf_small, run):
-    scored = predict.with_split(run.matrix(spark)).filter(F.col(merge.FLAG))
-    scored = run.model().transform(scored).filter(F.col("split") == "test")
-    acc = scored.select(F.avg((F.col(merge.LABEL) == F.col(predict.PREDICTED)).cast("double"))).first()[0]
-    labels = scored.select(merge.LABEL).distinct().count()
-    assert acc > 1.0 / max(labels, 1)
+def test_classifier_ignores_what_only_bookers_have(run):
+    names = {name for stage in run.model().stages if stage.hasParam("inputCols") for name in stage.getInputCols()}
+    assert names and not names & {*predict.OUTCOME_COLUMNS, merge.LABEL, *merge.DATE_COLUMNS}
+
+
+def test_accuracy_is_reported_beside_the_submission(spark, sf_mid, tmp_path):
+    options = {"params": DEST_PARAMS, "age_params": AGE_PARAMS}
+    out = str(tmp_path / "submission")
+    assert predict.predict_destination(spark, sf_mid, out, **options).count() == tables.test_users(spark, sf_mid).count()
+    written = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}-accuracy").collect()
+    found = {r.split: r.accuracy for r in written}
+    metrics = predict.destination_model_metrics(spark, sf_mid, **options).collect()
+    assert found == pytest.approx({r.split: r.accuracy for r in metrics}) and set(found) == {"validation", "test"}
+    labelled = predict.with_split(predict.destination_run(spark, sf_mid, **options).matrix(spark)).filter(merge.FLAG)
+    for r in majority_share_by(labelled, "split", merge.LABEL).filter("split != 'train'").collect():
+        assert found[r.split] >= r.majority_share - 0.01
 
 
 def test_saved_model_scores_each_unlabelled_user_once(spark, sf_small, run, tmp_path):
@@ -113,7 +129,7 @@ def test_ndcg_gain_matches_brute_force(spark, run):
         scores = list(r.rawPrediction.toArray())
         if r[merge.LABEL] in labels:
             mine = scores[labels.index(r[merge.LABEL])]
-            rank = 1 + sum(s > mine for s in scores)
+            rank = 1 + sum(s > mine for s in scores) + scores[:labels.index(r[merge.LABEL])].count(mine)
             want = 1 / math.log2(rank + 1) if rank <= 5 else 0.0
         else:
             want = 0.0
@@ -131,3 +147,9 @@ def test_ndcg_of_made_up_scores(spark):
                                [merge.LABEL, "rawPrediction"])
     gains = {r[merge.LABEL]: r.gain for r in predict.ranked_gain_of(df, ["a", "b", "c"]).collect()}
     assert gains == pytest.approx({"a": 1.0, "b": 1 / math.log2(3), "c": 0.5, "zz": 0.0})
+
+
+def test_equal_scores_earn_no_full_gain(spark):
+    from pyspark.ml.linalg import Vectors
+    df = spark.createDataFrame([("c", Vectors.dense([0.2, 0.2, 0.2]))], [merge.LABEL, "rawPrediction"])
+    assert predict.ranked_gain_of(df, ["a", "b", "c"]).first().gain == pytest.approx(0.5)

@@ -1,8 +1,8 @@
 """Fitting category vocabularies that name one-hot columns.
 
-All vocabularies of a table are fetched in one job (unpivot, distinct, collect).
-They are bounded: a column with more levels than ``max_levels`` raises rather
-than growing the schema without limit or silently dropping levels.
+All vocabularies of a table are fetched in one job (unpivot, distinct, collect). One
+column per level is asked for here, so the levels have to reach the driver, which
+plans the columns. Models encode their categories as sparse vectors instead.
 """
 
 from __future__ import annotations
@@ -10,30 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 2000
 
-
-class VocabularyTooLarge(ValueError):
-    pass
-
-
-def fit_vocabularies(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def fit_vocabularies(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values per column, in code-point (binary) order."""
-    if not columns:
-        return {}
-    pairs = (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-             .unpivot([], columns, "column_name", "value")
-             .filter(F.col("value").isNotNull())
-             .distinct())
-    cap = max_levels * len(columns) + 1
-    rows = pairs.limit(cap).collect()
-    if len(rows) >= cap:
-        raise VocabularyTooLarge(f"more than {max_levels} levels per column on average in {columns}")
     vocab: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        vocab[r["column_name"]].append(r["value"])
-    for c, values in vocab.items():
-        if len(values) > max_levels:
-            raise VocabularyTooLarge(f"{c} has {len(values)} levels (limit {max_levels})")
-        values.sort()
-    return vocab
+    if columns:
+        pairs = (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+                 .unpivot([], columns, "column_name", "value").filter(F.col("value").isNotNull()).distinct())
+        for row in pairs.collect():
+            vocab[row["column_name"]].append(row["value"])
+    return {c: sorted(values) for c, values in vocab.items()}

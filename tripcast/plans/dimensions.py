@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tripcast.functions.scalars import log1p_safe
 from tripcast.operators.aggregates import filled_sum, sample_skewness
 from tripcast.operators.columns import names_containing
-from tripcast.operators.joins import BROADCAST_MAX_ROWS, broadcast_checked
 from tripcast.operators.reshape import flatten_dimension, pivot_stats
 from tripcast.plans.users import normalised_gender
 from tripcast.sources import tables
@@ -119,7 +118,6 @@ def population_lookup_of(users: DataFrame, bkts: DataFrame, codes: list[str] = C
     """Every user times every listed code, with the mean log population of their gender."""
     means = (_log_population(bkts).groupBy("gender", "country_destination")
              .agg(F.avg("log_population").alias("population_mean")))
-    means = broadcast_checked(means, BROADCAST_MAX_ROWS)
     expanded = users.select("id", normalised_gender().alias("gender"),
                             F.explode(F.array(*[F.lit(c) for c in codes])).alias("country_destination"))
     joined = expanded.join(means, ["gender", "country_destination"], "left")
@@ -148,7 +146,7 @@ def gender_population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = (tables.age_gender_bkts(spark, data_dir).select("gender").filter(F.col("gender").isNotNull())
                .distinct().withColumn("covered", F.lit(True)))
     counts = users.groupBy(normalised_gender().alias("gender")).agg(F.count(F.lit(1)).alias("users"))
-    return (counts.join(broadcast_checked(covered), "gender", "left")
+    return (counts.join(covered, "gender", "left")
             .select("gender", "users", F.coalesce(F.col("covered"), F.lit(False)).alias("covered")))
 
 

@@ -29,7 +29,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 TOP_ACTIONS = 20
 
 
-def distinct_estimate(column: str, lg_k: int) -> F.Column:
+def distinct_estimate(column: str | F.Column, lg_k: int) -> F.Column:
     """Estimated number of distinct non-null values of ``column`` (0 when none)."""
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("long")
 
@@ -38,12 +38,13 @@ def approx_distinct_actions_per_user(spark: SparkSession, data_dir: str,
                                      lg_k: int = USER_LG_K) -> DataFrame:
     """Per user id, the estimated number of distinct non-null actions.
 
-    Users whose rows all lack an action get 0.
+    Users whose rows all lack an action get 0. An empty action counts as one; sketches
+    ignore empty text, hence the prefix.
     """
     return (tables.web_sessions(spark, data_dir)
             .filter(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(distinct_estimate("action", lg_k).alias("est_actions")))
+            .agg(distinct_estimate(F.concat(F.lit("."), "action"), lg_k).alias("est_actions")))
 
 
 def approx_distinct_users_per_device(spark: SparkSession, data_dir: str,

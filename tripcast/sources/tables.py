@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.operators.checks import check_union_schema
+
 _USER_FIELDS = [
     ("id", T.StringType()),
     ("date_account_created", T.StringType()),
@@ -138,8 +140,16 @@ def age_gender_bkts(spark: SparkSession, base_dir: str, fmt: str = "parquet") ->
 def all_users(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     """Labelled and unlabelled users stacked by name, with an ``is_train`` flag.
 
-    Scoring rows get a null ``country_destination``.
+    Scoring rows get a null ``country_destination``. Fails if the scoring table brings a
+    column that the labelled one lacks, or another type.
     """
+    check_union_schema(read_raw(spark, base_dir, "train_users", fmt), read_raw(spark, base_dir, "test_users", fmt))
     train = train_users(spark, base_dir, fmt).withColumn("is_train", F.lit(True))
     test = test_users(spark, base_dir, fmt).withColumn("is_train", F.lit(False))
     return train.unionByName(test, allowMissingColumns=True)
+
+
+def input_state(spark: SparkSession, base_dir: str, names: tuple[str, ...], fmt: str = "parquet") -> tuple:
+    """Row count and newest file time of each table; changes when a table does."""
+    return tuple(tuple(spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(base_dir, name, fmt)).agg(
+        F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first()) for name in names)
