@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 
 MARK = "\0"
 STOPS = ",."
+#: Plain words: Latin letters that keep their number of characters in lower case.
+LATIN = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
 RUN_CHUNKS = 50
 SLICE_BYTES = 8_000_000
 
@@ -32,6 +34,11 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def strings(values: pa.Array) -> list[str]:
+    """Like ``to_pylist`` for text without nulls, but several times as fast."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def splits_at_spaces(config: dict) -> bool:
     """Whether no token of this tokenizer can reach over a space into the chunk before."""
     steps = config.get("normalizer") or {"type": "Sequence", "normalizers": []}
@@ -69,7 +76,9 @@ class TextEncoder:
         self.by_chunk = splits_at_spaces(config)
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.space = self.letters[32] if "ByteLevel" == (config.get("pre_tokenizer") or {}).get("type") else ""
+        self.loose = not self.space  # such tokenizers drop white space, so any kind will do
         self.lower = '"Lowercase"' in json.dumps(config.get("normalizer"))
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.mark = self.tokenizer.encode(" " + MARK, add_special_tokens=False).ids
 
     def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
@@ -80,10 +89,11 @@ class TextEncoder:
         """Ids of each text as unsigned 32-bit integers, without special tokens."""
         if not self.by_chunk or not texts:
             return self.encode_whole(texts)
-        chunks = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        joined = pa.array(texts, pa.large_string())
+        chunks = pc.split_pattern(pc.replace_substring(joined, "\n", " ") if self.loose else joined, " ")
         starts = chunks.offsets.to_numpy()
         coded = chunks.values.dictionary_encode()
-        index, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        index, words = coded.indices.to_numpy(), coded.dictionary
         first = np.zeros(len(index), bool)
         first[starts[:-1]] = True
         bare = np.unique(index[first])
@@ -94,7 +104,8 @@ class TextEncoder:
         where = np.where(first, place[index], 0)
         place[spaced] = np.arange(len(spaced)) + len(bare)
         where = np.where(first, where, place[index])
-        pool = [ids.tolist() for ids in self.encode_whole([words[i] for i in bare])] + self.encode_words([words[i] for i in spaced])
+        pool = [ids.tolist() for ids in self.encode_whole(strings(words.take(bare)))]
+        pool += self.encode_words(words.take(spaced))
         sizes = np.fromiter(map(len, pool), np.int64, len(pool))
         begins = np.cumsum(sizes) - sizes
         pool = np.fromiter(itertools.chain.from_iterable(pool), np.uint32, int(sizes.sum()))
@@ -108,33 +119,54 @@ class TextEncoder:
             out[i] = found
         return out
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: pa.Array) -> list[list[int]]:
         """Ids of each word with a space before it.
 
         A plain Latin word, perhaps with stops after it, is one unit of the model, which
-        is asked directly; that spares the library's bookkeeping of offsets.
+        is asked directly, once per unit; that spares the library's bookkeeping of offsets.
         """
-        tails = {word[len(word.rstrip(STOPS)):] for word in words}
-        tails = dict(zip(tails, (ids.tolist() for ids in self.encode_whole(["a" + tail for tail in tails]))))
-        tails = {tail: ids[1:] for tail, ids in tails.items()}
-        tokenize, space = self.model.tokenize, self.space
-        out: list[list[int] | None] = []
-        rest = []
-        for word in words:
-            core = word.rstrip(STOPS)
-            unit = core.lower() if self.lower else core
-            if not (unit.isalpha() and core.isalpha() and max(core) < "\u0250"):
-                rest.append(len(out))
-                out.append(None)
+        stems = pc.utf8_rtrim(words, STOPS)
+        plain = pc.match_substring_regex(stems, LATIN)
+        units = stems.filter(plain).dictionary_encode()
+        found = [self.unit(unit, self.space) for unit in strings(units.dictionary)]
+        out: list[list[int]] = [[]] * len(words)
+        for i, unit in zip(np.flatnonzero(plain).tolist(), units.indices.to_numpy().tolist()):
+            out[i] = found[unit]
+        ends = pc.and_(plain, pc.not_equal(stems, words))
+        tails = [word[len(word.rstrip(STOPS)):] for word in strings(words.filter(ends))]
+        known = {tail: self.tail(tail) for tail in {*tails, ""}}
+        for i, tail in zip(np.flatnonzero(ends).tolist(), tails):
+            out[i] = out[i] + known[tail]
+        rest = np.flatnonzero(pc.invert(plain)).tolist()
+        other = []
+        for i, word in zip(rest, strings(words.take(rest))):
+            lines = word.split("\n")
+            cores = [line.rstrip(STOPS) for line in lines]
+            if len(lines) == 1 or not all(core.isascii() and core.isalpha() for core in cores):
+                other.append((i, word))
                 continue
-            if not unit.isascii():
-                unit = unit.encode().decode("latin-1").translate(self.letters)
-            ids = [token.id for token in tokenize(space + unit)]
-            out.append(ids + tails[word[len(core):]] if len(core) < len(word) else ids)
-        for i, ids in zip(rest, self.encode_spaced([words[i] for i in rest])):
+            ids: list[int] = []
+            for line, core in zip(lines, cores):
+                ids += self.unit(core, "" if ids else self.space)
+                if len(core) < len(line):
+                    ids += known.get(line[len(core):]) or known.setdefault(line[len(core):], self.tail(line[len(core):]))
+                ids += self.line_end
+            out[i] = ids[:-len(self.line_end)]
+        for (i, _), ids in zip(other, self.encode_spaced([word for _, word in other])):
             out[i] = ids.tolist()
         return out
 
+    def unit(self, word: str, space: str) -> list[int]:
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.model.tokenize(space + word)]
+
+    def tail(self, stops: str) -> list[int]:
+        """Ids of stops that follow a word."""
+        return self.tokenizer.encode("a" + stops, add_special_tokens=False).ids[1:]
+
     def encode_spaced(self, words: list[str]) -> list[np.ndarray]:
         """Ids of each word with a space before it, many words to a call, apart by a mark."""
         runs = [words[i:i + RUN_CHUNKS] for i in range(0, len(words), RUN_CHUNKS)]
@@ -149,14 +181,16 @@ class TextEncoder:
             out += [ids[a:b - len(self.mark)] for a, b in zip(begins, ends)]
         return out
 
-    @staticmethod
-    def dependent(words: list[str], index: np.ndarray, first: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Texts in which white space stands on both sides of a splitting space."""
-        opens = np.array([not word or word[0].isspace() for word in words])
-        closes = np.array([not word or word[-1].isspace() for word in words])
-        marked = np.array([MARK in word for word in words])
+    def dependent(self, words: pa.Array, index: np.ndarray, first: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Texts with white space on both sides of a splitting space, or with the mark in them."""
+        opens, closes, marked = np.zeros((3, len(words)), bool)
+        unusual = np.flatnonzero(pc.invert(pc.match_substring_regex(words, r"^[A-Za-z,.]+$")))
+        for i, word in zip(unusual.tolist(), strings(words.take(unusual))):
+            opens[i], closes[i] = not word or word[0].isspace(), not word or word[-1].isspace()
+            marked[i] = MARK in word
         bad = marked[index]
-        bad[1:] |= opens[index[1:]] & closes[index[:-1]] & ~first[1:]
+        if not self.loose:
+            bad[1:] |= opens[index[1:]] & closes[index[:-1]] & ~first[1:]
         return np.unique(np.searchsorted(starts, np.flatnonzero(bad), side="right") - 1)
 
 
@@ -170,5 +204,5 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], config: str) -> Iterator[
         while at < len(keys):
             base = sizes[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(sizes, base + SLICE_BYTES)))
-            yield keys[at:to].to_pylist(), encode(texts[at:to].to_pylist())
+            yield keys[at:to].to_pylist(), encode(strings(texts[at:to]))
             at = to
