@@ -83,3 +83,13 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(40).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(90, 91)], "a long, b long"))
     found = {r.id: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(41)} | {90: 90, 91: 90}
+
+
+def test_marks_keep_similar_pairs_and_rule_out_others(spark):
+    words = [str(i).encode() for i in range(1400)]
+    sets = shingle_sets([b" ".join(words[a:b]) for a, b in ((0, 900), (100, 1000), (300, 1200))], 1)
+    rows = [(len(one), near_dedup.marks(sketch(one)).view("int64").tolist()) for one in sets]
+    table = spark.createDataFrame([(*map(list, zip(rows[0], other)),) for other in rows[1:]], "n array<long>, m array<array<long>>")
+    pairs = table.selectExpr("named_struct('n_shingles', n[0], 'marks', m[0]) AS one",
+                             "named_struct('n_shingles', n[1], 'marks', m[1]) AS two")
+    assert [r[0] for r in pairs.select(near_dedup.may_be_similar("one", "two", 200, 80)).collect()] == [True, False]

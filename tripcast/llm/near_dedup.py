@@ -11,17 +11,19 @@ Sketches are cut into bands; sets that share a band are candidates. With 40 band
 5, a pair at similarity 0.8 is missed with probability 1e-7. Candidates are verified on
 their full sets. Equal sets are one node from the start. A band's bucket first links
 all its nodes to the smallest one; only nodes of a bucket that verification has not
-joined by then are paired with each other, so a group of copies costs one link per copy.
+joined by then are compared with each other, so a group of copies costs one link per
+copy, and of those pairs only the ones that their sketches leave possible are formed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import tables
@@ -85,6 +87,32 @@ def bands(bins: np.ndarray, rows: int) -> np.ndarray:
     return keys
 
 
+def marks(bins: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, sixteen to an integer: enough to estimate a similarity."""
+    bits = np.zeros(-(-len(bins) // 16) * 16, np.uint64)
+    bits[:len(bins)] = bins & np.uint64(15)
+    return (bits.reshape(-1, 16) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+
+
+def may_be_similar(one: str, two: str, coordinates: int, percent: int) -> Column:
+    """False for pairs whose sizes or marks rule out ``percent`` % similarity.
+
+    Marks agree in each coordinate with the chance ``s + (1 - s) / 16``; six standard
+    deviations below that, one similar pair in a billion is lost.
+    """
+    chance = percent / 100 + (1 - percent / 100) / 16
+    least = coordinates * chance - 6 * math.sqrt(coordinates * chance * (1 - chance))
+    words = -(-coordinates // 16)
+    differ = F.lit(0)
+    for i in range(words):
+        bits = F.col(f"{one}.marks")[i].bitwiseXOR(F.col(f"{two}.marks")[i])
+        folded = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        differ = differ + F.bit_count(folded)
+    sizes = F.col(f"{one}.n_shingles"), F.col(f"{two}.n_shingles")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= coordinates - least)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Ids and shingle sets of ``(id, text)`` batches, in slices of bounded size."""
     for batch in batches:
@@ -100,19 +128,21 @@ def sliced(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.A
 
 
 def sketches(docs: DataFrame, words: int, coordinates: int = COORDINATES, rows: int = BAND_ROWS) -> DataFrame:
-    """Per document ``(id, n_shingles, digest, bands)``; ``digest`` identifies the whole set."""
+    """Per document ``(id, n_shingles, digest, bands, marks)``; ``digest`` identifies the whole set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in sliced(batches, words):
-            keys = [bands(sketch(one, coordinates), rows).view(np.int64) if len(one) else None for one in sets]
+            drawn = [sketch(one, coordinates) if len(one) else None for one in sets]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(one) for one in sets], pa.int64()),
                  pa.array([hashlib.blake2b(one.tobytes(), digest_size=16).digest() if len(one) else None
                            for one in sets], pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "digest", "bands"])
+                 *(pa.array([None if bins is None else part(bins).view(np.int64) for bins in drawn],
+                            pa.list_(pa.int64())) for part in (lambda bins: bands(bins, rows), marks))],
+                ["id", "n_shingles", "digest", "bands", "marks"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>")
+    return docs.mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>, marks array<long>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -164,10 +194,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = members.filter("n > 2").join(joined, "id", "left").select(
         "band", "id", "hub", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = tables.materialise(placed.join(mixed.filter("low < high").select("band"), "band"), "open-buckets")
+    open_ = placed.join(mixed.filter("low < high").select("band"), "band").join(
+        drawn.select("id", "n_shingles", "marks"), "id")
+    open_ = tables.materialise(open_, "open-buckets")
     one, two = open_.alias("one"), open_.alias("two")
     rest = (one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.id") < F.col("two.id"))
-                     & (F.col("one.component") != F.col("two.component")) & (F.col("one.id") != F.col("one.hub")))
+                     & (F.col("one.component") != F.col("two.component")) & (F.col("one.id") != F.col("one.hub"))
+                     & may_be_similar("one", "two", coordinates, percent))
             .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
     more = verified(rest, sets, percent)
     joined = connected_components(tables.materialise(links.unionByName(more), "links"))
