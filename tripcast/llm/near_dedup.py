@@ -88,27 +88,25 @@ def bands(bins: np.ndarray, rows: int) -> np.ndarray:
 
 
 def marks(bins: np.ndarray) -> np.ndarray:
-    """Four bits of each coordinate, sixteen to an integer: enough to estimate a similarity."""
-    bits = np.zeros(-(-len(bins) // 16) * 16, np.uint64)
-    bits[:len(bins)] = bins & np.uint64(15)
-    return (bits.reshape(-1, 16) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+    """Two bits of each coordinate, enough to estimate a similarity: all first bits, then all second ones."""
+    planes = np.zeros((2, -(-len(bins) // 64) * 64), np.uint64)
+    planes[:, :len(bins)] = bins & np.uint64(1), (bins >> np.uint64(1)) & np.uint64(1)
+    return (planes.reshape(-1, 64) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
 def may_be_similar(one: str, two: str, coordinates: int, percent: int) -> Column:
     """False for pairs whose sizes or marks rule out ``percent`` % similarity.
 
-    Marks agree in each coordinate with the chance ``s + (1 - s) / 16``; six standard
-    deviations below that, one similar pair in a billion is lost.
+    Marks agree in each coordinate with the chance ``s + (1 - s) / 4``; at six standard
+    deviations below that, about one similar pair in a hundred million is lost.
     """
-    chance = percent / 100 + (1 - percent / 100) / 16
+    chance = percent / 100 + (1 - percent / 100) / 4
     least = coordinates * chance - 6 * math.sqrt(coordinates * chance * (1 - chance))
-    words = -(-coordinates // 16)
+    words = -(-coordinates // 64)
     differ = F.lit(0)
     for i in range(words):
-        bits = F.col(f"{one}.marks")[i].bitwiseXOR(F.col(f"{two}.marks")[i])
-        folded = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        differ = differ + F.bit_count(folded)
+        first, second = (F.col(f"{one}.marks")[k].bitwiseXOR(F.col(f"{two}.marks")[k]) for k in (i, i + words))
+        differ = differ + F.bit_count(first.bitwiseOR(second))
     sizes = F.col(f"{one}.n_shingles"), F.col(f"{two}.n_shingles")
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= coordinates - least)
 
