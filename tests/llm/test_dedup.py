@@ -93,3 +93,14 @@ def test_marks_keep_similar_pairs_and_rule_out_others(spark):
     pairs = table.selectExpr("named_struct('n_shingles', n[0], 'marks', m[0]) AS one",
                              "named_struct('n_shingles', n[1], 'marks', m[1]) AS two")
     assert [r[0] for r in pairs.select(near_dedup.may_be_similar("one", "two", 200, 80)).collect()] == [True, False]
+
+
+def test_groups_that_no_single_text_links_are_joined_across_blocks(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 7)
+    words = [f"w{i}" for i in range(230)]
+    rows = [(100 - i, " ".join(words[3 * i:3 * i + 100]), "s") for i in range(40)]  # each text overlaps the next ones
+    draw = random.Random(5)
+    draw.shuffle(rows)
+    found = near_dedup.near_duplicates(documents(rows), words=4).collect()
+    components, _ = brute_components([(i, t) for i, t, _ in rows], 4)
+    assert {r.doc_id: r.component_id for r in found} == components

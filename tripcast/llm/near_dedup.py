@@ -12,7 +12,8 @@ Sketches are cut into bands; sets that share a band are candidates. With 40 band
 their full sets. Equal sets are one node from the start. A band's bucket first links
 all its nodes to the smallest one; only nodes of a bucket that verification has not
 joined by then are compared with each other, so a group of copies costs one link per
-copy, and of those pairs only the ones that their sketches leave possible are formed.
+copy. Each such pair is judged once, in the first bucket that it shares, on longer sketches;
+only pairs that those leave possible are formed. Large buckets are split over tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from tripcast.llm.components import connected_components
 from tripcast.llm.hashing import GOLDEN, mix, word_hashes
 
 COORDINATES, BAND_ROWS = 200, 5
+#: Coordinates of the longer sketches, of which two bits each are kept.
+MARKS = 512
+#: Nodes of a bucket that one task compares with the others.
+BLOCK_NODES = 500
 SLICE_BYTES = 4_000_000
 
 
@@ -97,11 +102,11 @@ def marks(bins: np.ndarray) -> np.ndarray:
 def may_be_similar(one: str, two: str, coordinates: int, percent: int) -> Column:
     """False for pairs whose sizes or marks rule out ``percent`` % similarity.
 
-    Marks agree in each coordinate with the chance ``s + (1 - s) / 4``; at six standard
-    deviations below that, about one similar pair in a hundred million is lost.
+    Marks agree in each coordinate with the chance ``s + (1 - s) / 4``; at five standard
+    deviations below that, about one pair in a million of those just similar enough is lost.
     """
     chance = percent / 100 + (1 - percent / 100) / 4
-    least = coordinates * chance - 6 * math.sqrt(coordinates * chance * (1 - chance))
+    least = coordinates * chance - 5 * math.sqrt(coordinates * chance * (1 - chance))
     words = -(-coordinates // 64)
     differ = F.lit(0)
     for i in range(words):
@@ -126,33 +131,33 @@ def sliced(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.A
 
 
 def sketches(docs: DataFrame, words: int, coordinates: int = COORDINATES, rows: int = BAND_ROWS) -> DataFrame:
-    """Per document ``(id, n_shingles, digest, bands, marks)``; ``digest`` identifies the whole set."""
+    """Per document ``(id, n_shingles, digest, bands)``; ``digest`` identifies the whole set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in sliced(batches, words):
-            drawn = [sketch(one, coordinates) if len(one) else None for one in sets]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(one) for one in sets], pa.int64()),
                  pa.array([hashlib.blake2b(one.tobytes(), digest_size=16).digest() if len(one) else None
                            for one in sets], pa.binary()),
-                 *(pa.array([None if bins is None else part(bins).view(np.int64) for bins in drawn],
-                            pa.list_(pa.int64())) for part in (lambda bins: bands(bins, rows), marks))],
-                ["id", "n_shingles", "digest", "bands", "marks"])
+                 pa.array([bands(sketch(one, coordinates), rows).view(np.int64) if len(one) else None
+                           for one in sets], pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>, marks array<long>")
+    return docs.mapInArrow(run, f"id {kind}, n_shingles long, digest binary, bands array<long>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document ``(id, shingles)``: its full set, to verify candidates on."""
+    """Per document with words ``(id, shingles, marks)``: its full set, to verify candidates on, and its marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in sliced(batches, words):
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([one.view(np.int64) for one in sets], pa.list_(pa.int64()))], ["id", "shingles"])
+                [ids, *(pa.array([one.view(np.int64) for one in column], pa.list_(pa.int64()))
+                        for column in (sets, [marks(sketch(one, MARKS)) for one in sets]))], ["id", "shingles", "marks"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, shingles array<long>")
+    return docs.mapInArrow(run, f"id {kind}, shingles array<long>, marks array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,15 +196,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Members of one bucket that are still in different components are compared directly.
     placed = members.filter("n > 2").join(joined, "id", "left").select(
         "band", "id", "hub", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = placed.join(mixed.filter("low < high").select("band"), "band").join(
-        drawn.select("id", "n_shingles", "marks"), "id")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("parts"))
+    earlier = F.slice("bands", 1, F.array_position("bands", F.col("band")).cast("int") - 1)
+    open_ = (placed.join(mixed.filter("low < high").select("band", "parts"), "band")
+             .join(drawn.select("id", "n_shingles", "bands"), "id").join(sets.select("id", "marks"), "id")
+             .withColumn("earlier", earlier).drop("bands"))
     open_ = tables.materialise(open_, "open-buckets")
-    one, two = open_.alias("one"), open_.alias("two")
-    rest = (one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.id") < F.col("two.id"))
-                     & (F.col("one.component") != F.col("two.component")) & (F.col("one.id") != F.col("one.hub"))
-                     & may_be_similar("one", "two", coordinates, percent))
-            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+    one = open_.withColumn("part", F.pmod(F.hash("id"), "parts")).alias("one")
+    two = open_.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("two")
+    rest = (one.join(two.hint("shuffle_hash"),
+                     (F.col("one.band") == F.col("two.band")) & (F.col("one.part") == F.col("two.part"))
+                     & (F.col("one.id") < F.col("two.id")) & (F.col("one.component") != F.col("two.component"))
+                     & (F.col("one.id") != F.col("one.hub")) & may_be_similar("one", "two", MARKS, percent)
+                     & ~F.arrays_overlap("one.earlier", "two.earlier"))
+            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")))
     more = verified(rest, sets, percent)
     joined = connected_components(tables.materialise(links.unionByName(more), "links"))
     groups = nodes.join(joined, nodes["node"] == joined["id"], "left").select(
