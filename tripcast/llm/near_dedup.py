@@ -33,7 +33,9 @@ from tripcast.llm.hashing import GOLDEN, mix, word_hashes
 
 COORDINATES, BAND_ROWS = 200, 5
 #: Coordinates of the longer sketches, of which two bits each are kept.
-MARKS = 512
+MARKS = 2048
+#: 64-bit words of marks that are compared first; most pairs need no more.
+FIRST_WORDS = 8
 #: Nodes of a bucket that one task compares with the others.
 BLOCK_NODES = 500
 SLICE_BYTES = 4_000_000
@@ -99,21 +101,31 @@ def marks(bins: np.ndarray) -> np.ndarray:
     return (planes.reshape(-1, 64) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-def may_be_similar(one: str, two: str, coordinates: int, percent: int) -> Column:
-    """False for pairs whose sizes or marks rule out ``percent`` % similarity.
+def most_differing(coordinates: int, percent: int) -> float:
+    """In how many of ``coordinates`` marks two sets of ``percent`` % similarity may differ.
 
     Marks agree in each coordinate with the chance ``s + (1 - s) / 4``; at five standard
     deviations below that, about one pair in a million of those just similar enough is lost.
     """
     chance = percent / 100 + (1 - percent / 100) / 4
-    least = coordinates * chance - 5 * math.sqrt(coordinates * chance * (1 - chance))
+    return coordinates * (1 - chance) + 5 * math.sqrt(coordinates * chance * (1 - chance))
+
+
+def may_be_similar(one: str, two: str, coordinates: int, percent: int) -> Column:
+    """False for pairs whose sizes or marks rule out ``percent`` % similarity."""
     words = -(-coordinates // 64)
-    differ = F.lit(0)
-    for i in range(words):
-        first, second = (F.col(f"{one}.marks")[k].bitwiseXOR(F.col(f"{two}.marks")[k]) for k in (i, i + words))
-        differ = differ + F.bit_count(first.bitwiseOR(second))
+
+    def differing(k: int | Column) -> Column:
+        first, second = (F.col(f"{one}.marks")[at].bitwiseXOR(F.col(f"{two}.marks")[at]) for at in (k, k + words))
+        return F.bit_count(first.bitwiseOR(second))
+
+    few = min(words, FIRST_WORDS)
+    start = sum((differing(k) for k in range(few)), F.lit(0))
+    whole = F.aggregate(F.sequence(F.lit(0), F.lit(words - 1)), F.lit(0), lambda total, k: total + differing(k))
     sizes = F.col(f"{one}.n_shingles"), F.col(f"{two}.n_shingles")
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= coordinates - least)
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (start <= most_differing(min(coordinates, 64 * few), percent))
+            & (whole <= most_differing(coordinates, percent)))
 
 
 def sliced(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
