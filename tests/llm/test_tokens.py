@@ -23,6 +23,13 @@ def test_chunked_encoding_equals_whole_encoding(name):
         assert np.array_equal(fast, whole), text
 
 
+@pytest.mark.parametrize("texts", [["a b c"], ["a"], [""], ["1 2"], [" "], ["a b, c."]])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_batches_with_one_kind_of_word(name, texts):
+    encode = encoder(tokenizer_json(name))
+    assert [ids.tolist() for ids in encode.encode(texts)] == [ids.tolist() for ids in encode.encode_whole(texts)]
+
+
 def test_every_token_lies_in_one_piece(documents):
     docs = documents([(i, text, "s") for i, text in enumerate(TEXTS)])
     rows = packing.pack_documents(docs, tokenizer_json("byte_bpe_50k.json"), pool_tokens=5000).collect()

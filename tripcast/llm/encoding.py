@@ -137,9 +137,9 @@ class TextEncoder:
         known = {tail: self.tail(tail) for tail in {*tails, ""}}
         for i, tail in zip(np.flatnonzero(ends).tolist(), tails):
             out[i] = out[i] + known[tail]
-        rest = np.flatnonzero(pc.invert(plain)).tolist()
+        rest = np.flatnonzero(pc.invert(plain))
         other = []
-        for i, word in zip(rest, strings(words.take(rest))):
+        for i, word in zip(rest.tolist(), strings(words.take(rest))):
             lines = word.split("\n")
             cores = [line.rstrip(STOPS) for line in lines]
             if len(lines) == 1 or not all(core.isascii() and core.isalpha() for core in cores):
