@@ -21,6 +21,14 @@ def test_disguised_identifiers_map_back_to_their_source():
         assert all(b <= len(text) for _, b, _ in plain)
 
 
+def test_disguised_identifiers_are_covered_whole():
+    # Made-up addresses, disguised for the test.
+    for whole in ("j\u043ehn@example.com", "jo\u200bhn@example.com", "john@example.c\u043em", "john@example.co [dot] uk"):
+        plain, added = personal_data.find_spans(f"to {whole}, a@b.co")
+        assert added == [(3, 3 + len(whole), "email")], whole
+        assert plain == personal_data.plain_spans(f"to {whole}, a@b.co")
+
+
 def test_personal_data_of_odd_rows(documents):
     rows = personal_data.find_personal_data(documents([(1, None, "s"), (2, "", "s"), (3, "é a@b.co 1.2.3.4", "s")]))
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.personal_data] for r in rows.collect()}

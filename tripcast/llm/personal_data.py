@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -192,18 +193,22 @@ def undisguise(text: str) -> Rewritten | None:
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain identifiers, and disguised ones that overlap none of them, as spans of ``text``."""
+    """Plain identifiers, and disguised ones that reach beyond all others, as spans of ``text``.
+
+    A disguise may leave a fragment that looks plain; the whole identifier is then listed too.
+    """
     plain = plain_spans(text)
     clear = undisguise(text)
     if clear is None:
         return plain, []
-    taken = [(start, end) for start, end, _ in plain]
-    added = []
+    starts, ends = [span[0] for span in plain], list(accumulate((span[1] for span in plain), max))
+    added, covered = [], 0
     for start, end, kind in plain_spans(clear.text):
         span = clear.locate(start)[0], clear.locate(end - 1)[1]
-        if all(span[1] <= a or span[0] >= b for a, b in taken):
+        before = bisect_right(starts, span[0])
+        if span[1] > max(covered, ends[before - 1] if before else 0):
             added.append((*span, kind))
-            taken.append(span)
+            covered = span[1]
     return plain, added
 
 
