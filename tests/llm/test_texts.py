@@ -29,6 +29,18 @@ def test_disguised_identifiers_are_covered_whole():
         assert plain == personal_data.plain_spans(f"to {whole}, a@b.co")
 
 
+def test_spoken_identifiers():
+    # Made-up addresses, spelled out for the test.
+    emails = ["jo at example.com", "jo at example\ndot com", "jo at host dot pl", "jo AT mail DOT example DOT museum",
+              "jo@host dot pl", "jo dot doe at example dot com dot au"]
+    ips = ["10 dot 0 dot 0 dot 1", "10.0 dot 0.1", "one nine two dot one six eight dot zero dot one",
+           "one [dot] two [dot] three [dot] four"]
+    for kind, whole in [("email", text) for text in emails] + [("ip", text) for text in ips]:
+        assert personal_data.find_spans(f"({whole})")[1] == [(1, 1 + len(whole), kind)], whole
+    for prose in ("look at the dot in the corner", "look at red dot on top", "version 3 dot 5", "at noon.Then we left"):
+        assert personal_data.find_spans(prose) == ([], []), prose
+
+
 def test_personal_data_of_odd_rows(documents):
     rows = personal_data.find_personal_data(documents([(1, None, "s"), (2, "", "s"), (3, "é a@b.co 1.2.3.4", "s")]))
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.personal_data] for r in rows.collect()}

@@ -95,16 +95,25 @@ WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight",
 VALUE = {word: str(i) for i, word in enumerate(WORDS)} | {"oh": "0"}
 SPELLED = rf"\b(?:{'|'.join(VALUE)})\b"
 #: Four spelled digits in a row, perhaps after a spelled plus sign.
-NUMBER = re.compile(rf"(?:\bplus\s+)?{SPELLED}(?:[\s,-]+(?:{SPELLED}|[0-9]+)){{3,}}", re.IGNORECASE)
+NUMBER = re.compile(rf"\b(?=[efnopstz])(?:plus\s+)?{SPELLED}(?:[\s,-]+(?:{SPELLED}|[0-9]+)){{3,}}", re.IGNORECASE)
 PART = re.compile(rf"\bplus\s+|{SPELLED}|[\s,-]+", re.IGNORECASE)
 BRACKETED = re.compile(r"(?:\(\s*{0}\s*\)|\[\s*{0}\s*\]|\{{\s*{0}\s*\}}|<\s*{0}\s*>)\s*".format(r"(?:at|dot|@|\.)"),
                        re.IGNORECASE)
-#: Last parts of spoken addresses; without one, "look at the dot on top" is just prose.
+#: Last parts of addresses with a spoken "at" and a written dot; others are mostly a missing space after a sentence.
 ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|us|ca"
+#: After a spoken dot any word can be the last part, except those that only follow the noun, as in "red dot on top".
+NO_ENDING = "on|of|or|if|and|the|that|this|then|with|for|from|but|was|which|where|when"
+#: "look at the dot in the corner" is prose, though "in" ends addresses.
+NOUN = rf"(?:the|an?|this|that|each|every)\s+dot\s+(?!(?:{ENDINGS})\b)"
 #: name at host dot com
-SPOKEN = re.compile(r"(?<![\w.+-])[\w.+-]+(?:\s+dot\s+[\w.+-]+){0,3}(?:\s+at\s+|@)[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*?"
-                    rf"(?:\s+dot\s+|\.)(?:{ENDINGS})\b", re.IGNORECASE)
+SPOKEN = re.compile(rf"(?<![\w.+-])[\w.+-]++(?:\s+dot\s+[\w.+-]++){{0,3}}(?:\s+at\s+(?!{NOUN})|@)"
+                    r"[\w-]++(?:(?:\s+dot\s+|\.)[\w-]++)*"
+                    rf"(?:\.(?:{ENDINGS})|\s+dot\s+(?!(?:{NO_ENDING})\b)[a-z][a-z0-9-]*[a-z0-9])\b", re.IGNORECASE)
 JOINT = re.compile(r"\s+(?:at|dot)\s+", re.IGNORECASE)
+#: Numbers joined by dots, where the dots, the digits or both are spelled.
+OCTET = rf"(?:[0-9]++|{SPELLED}(?:[\s-]+{SPELLED}){{0,2}})"
+SPOKEN_IP = re.compile(rf"(?<![0-9]){OCTET}(?:(?:\s+dot\s+|\.){OCTET}){{3,}}", re.IGNORECASE)
+IP_PART = re.compile(rf"\s+dot\s+|{SPELLED}|[\s-]+", re.IGNORECASE)
 
 
 class Rewritten:
@@ -183,9 +192,16 @@ def undisguise(text: str) -> Rewritten | None:
             start -= 1
         signs.append((start, m.end(), "@" if "at" in m[0].lower() or "@" in m[0] else "."))
     out.replace(signs)
-    if " dot " in out.text.lower():
+    # Searching is slow; without these words and signs the patterns below could change nothing.
+    lower = out.text.lower()
+    words = set(lower.split())
+    if "at" in words or "dot" in words:
         out.replace([(spoken.start() + m.start(), spoken.start() + m.end(), "@" if "at" in m[0].lower() else ".")
                      for spoken in SPOKEN.finditer(out.text) for m in JOINT.finditer(spoken[0])])
+    if "dot" in words or any(f"{digit}." in lower or f".{digit}" in lower for digit in VALUE):
+        out.replace([(spoken.start() + m.start(), spoken.start() + m.end(),
+                      VALUE.get(m[0].lower(), "." if "dot" in m[0].lower() else ""))
+                     for spoken in SPOKEN_IP.finditer(out.text) for m in IP_PART.finditer(spoken[0])])
     out.replace([(number.start() + m.start(), number.start() + m.end(),
                   VALUE.get(m[0].lower(), "+" if m[0][0] in "pP" else " "))
                  for number in NUMBER.finditer(out.text) for m in PART.finditer(number[0])])
