@@ -113,3 +113,21 @@ def test_neighbours_match_exact_search(spark):
     few = spark.createDataFrame(vectors[:3], "vec_id long, embedding array<double>")
     assert neighbours.nearest_neighbours(few, few).count() == 6
     assert neighbours.nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_queries_of_one_bucket_are_split(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = [(i, [1.0] * 8 if i < 900 else draw.standard_normal(8).tolist()) for i in range(1200)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    search, sizes = neighbours.search_groups, []
+
+    def watched(queries, rows, k):
+        sizes.extend(side.groupBy(*neighbours.GROUP).count().agg({"count": "max"}).first()[0] for side in (queries, rows))
+        return search(queries, rows, k)
+
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 100)
+    monkeypatch.setattr(neighbours, "search_groups", watched)
+    found = neighbours.nearest_neighbours(table, table).collect()
+    assert max(sizes) < 200
+    assert len(found) == len({(r.query_id, r["rank"]) for r in found}) == 5 * len(vectors)
+    assert all(r.vec_id < 900 and r.score > 0.999 for r in found if r.query_id < 900)

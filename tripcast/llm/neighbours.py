@@ -7,7 +7,8 @@ the query's distance to the cell borders. Candidates are ranked by their exact c
 
 How many buckets to visit is measured, not guessed: a fixed number of pilot queries is
 searched exactly over all rows first, and the smallest number of probes that finds
-``recall`` of their neighbours is used. Large buckets are split over tasks, and vectors
+``recall`` of their neighbours is used. The rows of a large bucket and the queries that look into it are both split, and
+each part of the one meets each block of the other in a group of bounded size. Vectors
 with many equal copies are represented by the few copies that can appear in an answer.
 """
 
@@ -29,7 +30,7 @@ TABLES, PROJECTIONS, WIDTH = 4, 3, 1.2
 REACH = 2
 PILOTS = 64
 GROUP_ROWS = 2000
-GROUP = ["hashed", "bucket", "part"]
+GROUP = ["hashed", "bucket", "part", "block"]
 STEPS = np.array(list(itertools.product(range(-REACH, REACH + 1), repeat=PROJECTIONS)))
 
 
@@ -108,18 +109,27 @@ def search_groups(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     return ranked(found, k)
 
 
+def piece(pieces: Column) -> Column:
+    """The one of ``pieces`` that a row belongs to."""
+    return F.pmod(F.xxhash64("id"), pieces).cast("int")
+
+
+def every(pieces: Column) -> Column:
+    """One copy of a row for each of ``pieces``."""
+    return F.explode(F.sequence(F.lit(0), pieces - 1))
+
+
 def exact_neighbours(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """The true neighbours of ``queries`` among ``rows``, both ``(id, vector)``, block against block."""
     blocks = max(1, math.ceil(queries.count() / GROUP_ROWS))
     parts = max(1, math.ceil(rows.count() / GROUP_ROWS))
 
-    def dealt(df: DataFrame, bucket: Column, part: Column) -> DataFrame:
-        return df.select("id", "vector", F.lit(0).alias("hashed"), bucket.alias("bucket")).withColumn("part", part)
+    def dealt(df: DataFrame, part: Column, block: Column) -> DataFrame:
+        return (df.select("id", "vector", F.lit(0).alias("hashed"), F.lit(0).alias("bucket"))
+                .withColumn("part", part).withColumn("block", block))
 
-    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    asked = dealt(queries, F.pmod(F.xxhash64("id"), F.lit(blocks)), every)
-    held = dealt(rows, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))),
-                 F.pmod(F.hash("id"), F.lit(parts)))
+    asked = dealt(queries, every(F.lit(parts)), piece(F.lit(blocks)))
+    held = dealt(rows, piece(F.lit(parts)), every(F.lit(blocks)))
     return search_groups(asked, held, k)
 
 
@@ -163,16 +173,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
         return run
 
     def placed(df: DataFrame, of_query: bool) -> DataFrame:
+        """One row for each bucket that a vector is in or, as a query, looks into."""
         per_table = probes if of_query else 1
         found = df.mapInArrow(hashed(of_query), "id long, vector array<double>, buckets array<long>")
+        found = tables.materialise(found, "query-buckets" if of_query else "vector-buckets")
         found = found.select("id", "vector", F.posexplode("buckets").alias("at", "bucket"))
         return found.withColumn("hashed", F.floor(F.col("at") / per_table).cast("int")).drop("at")
 
-    index = tables.materialise(placed(rows, False), "vector-index")
-    parts = index.groupBy("hashed", "bucket").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("parts"))
-    held = index.join(parts, ["hashed", "bucket"]).withColumn("part", F.pmod(F.hash("id"), "parts")).drop("parts")
-    looking = placed(asked, True).join(parts, ["hashed", "bucket"]).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    def pieces(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("hashed", "bucket").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias(name))
+
+    index, looking = placed(rows, False), placed(asked, True)
+    # One small row per bucket, and there are only so many buckets around the unit sphere.
+    sizes = F.broadcast(tables.materialise(
+        pieces(index, "parts").join(pieces(looking, "blocks"), ["hashed", "bucket"]), "bucket-sizes"))
+    held = (index.join(sizes, ["hashed", "bucket"]).withColumn("part", piece(F.col("parts")))
+            .withColumn("block", every(F.col("blocks"))).drop("parts", "blocks"))
+    looking = (looking.join(sizes, ["hashed", "bucket"]).withColumn("block", piece(F.col("blocks")))
+               .withColumn("part", every(F.col("parts"))).drop("parts", "blocks"))
     found = tables.materialise(search_groups(looking, held, k), "neighbours")
     enough = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = asked.join(enough, "id", "left_anti")
