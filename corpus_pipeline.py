@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from tripcast.llm import exact_dedup, mixing, near_dedup, packing, tables, toxicity
 from tripcast.llm.encoding import tokenizer_json
 
-MOST_TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents scored under ``MOST_TOXIC`` by a classifier trained on the ``labels`` table."""
+    """Keep documents that do not count as toxic for a classifier trained on the ``labels`` table."""
     tables.ship_package(spark)
     labels = tables.read(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     labelled = docs.select(F.col("doc_id").alias("id"), "text").join(labels.dropDuplicates(["id"]), "id")
     scored = toxicity.score_toxicity(docs.select(F.struct(*docs.columns).alias("doc"), "text"),
                                      toxicity.fit_toxicity(labelled))
-    return scored.filter(F.col("toxicity") < MOST_TOXIC).select("doc.*")
+    return scored.filter(F.col("toxicity") < toxicity.TOXIC_FROM).select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripcast.llm import chat, language, neighbours, personal_data, toxicity
 
 
@@ -83,6 +85,15 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert all(r.toxicity < 0.01 for r in toxicity.score_toxicity(texts, none).collect())
 
 
+def test_pipeline_drops_what_counts_as_toxic(spark, documents, monkeypatch, tmp_path):
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda labelled: None)
+    monkeypatch.setattr(toxicity, "score_toxicity",
+                        lambda docs, model: docs.withColumn("toxicity", F.col("text").cast("double")))
+    docs = documents([(1, "0.29", "s"), (2, "0.3", "s"), (3, "0.45", "s"), (4, "0.9", "s")])
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(3)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ber", "ich"]}

@@ -27,6 +27,8 @@ from tripcast.llm.linear import SparseRows, fit_softmax, softmax
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6)
 SLICE_BYTES = 4_000_000
+#: Texts with this score or more count as toxic.
+TOXIC_FROM = 0.3
 #: Groups whose members are swapped for one another.
 IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
@@ -167,4 +169,4 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(labelled_texts(docs, tables.read(spark, data_dir, "labels")))
     return score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
