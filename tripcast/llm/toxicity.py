@@ -86,18 +86,21 @@ class ToxicityModel:
         return softmax(np.stack([np.zeros(len(texts)), total], axis=1))[:, 1]
 
 
-def fit_toxicity(labelled: DataFrame, train_docs: int = 8000, twin_penalty: float = 1.0,
+def fit_toxicity(texts: DataFrame, labels: DataFrame, train_docs: int = 8000, twin_penalty: float = 1.0,
                  groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
-    """Train on ``labelled (id, text, label)`` with labels 0 and 1; other rows are left out.
+    """Train on ``texts (id, text)`` that ``labels (id, label)`` marks with 0 or 1; other rows are left out.
 
-    Without any labelled row every text gets the score 0; with one label only, the
-    classifier follows that label.
+    An id with both labels counts as 1. Without any label 1 every text gets the score 0; with
+    no other label, the classifier follows that one.
     """
-    labelled = labelled.filter("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
+    labels = labels.filter("label IN (0, 1)").groupBy("id").agg(F.max("label").cast("int").alias("label"))
+    labelled = tables.materialise(texts.select("id").join(labels, "id"), "labelled-ids")
     counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if not counts.get(1):
         return ToxicityModel(np.zeros(FEATURES), -20.0)
-    sample = draw_labelled(labelled, [0, 1], {0: 1} | counts, train_docs, F.xxhash64("id"))
+    # Drawn by id, so that only the texts of the sample are moved; train_docs bounds what is broadcast.
+    drawn_ids = draw_labelled(labelled, [0, 1], {0: 1} | counts, train_docs, F.xxhash64("id")).distinct()
+    sample = texts.select("id", "text").join(F.broadcast(drawn_ids), "id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,13 +121,22 @@ def fit_toxicity(labelled: DataFrame, train_docs: int = 8000, twin_penalty: floa
     places = np.array([i for i, twin in enumerate(altered) if twin is not None], np.int64)
     stands_for = np.array([counts.get(k, 0) / max(1, (labels == k).sum()) for k in (0, 1)])
     importance = stands_for[labels] / stands_for[labels].mean()
-    # Words of a single text or two teach nothing about others.
-    seen = np.bincount(np.concatenate([*rows, np.zeros(0, np.int64)]), minlength=FEATURES)
-    common = seen >= min(3, len(rows))
-    weights, bias = fit_softmax(
-        SparseRows([row[common[row]] for row in rows]), labels, FEATURES, 2, importance, l1=8.0, l2=0.1,
-        twins=(places, SparseRows([np.asarray(altered[i], np.int64) for i in places])), twin_penalty=twin_penalty)
-    return ToxicityModel(weights[:, 1] - weights[:, 0], float(bias[1] - bias[0]))
+    # Words of a single text or two teach nothing about others; the names of swapped groups do.
+    twins = [np.asarray(altered[i], np.int64) for i in places]
+    common = np.bincount(np.concatenate([*rows, np.zeros(0, np.int64)]), minlength=FEATURES) >= min(3, len(rows))
+    for i, twin in zip(places, twins):
+        common[np.setdiff1d(twin, rows[i])] = True
+    used = np.flatnonzero(common)
+    number = np.cumsum(common) - 1
+
+    def numbered(found: list[np.ndarray]) -> SparseRows:
+        return SparseRows([number[row[common[row]]] for row in found])
+
+    trained, bias = fit_softmax(numbered(rows), labels, len(used), 2, importance, l1=8.0, l2=0.1,
+                                twins=(places, numbered(twins)), twin_penalty=twin_penalty)
+    weights = np.zeros(FEATURES)
+    weights[used] = trained[:, 1] - trained[:, 0]
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -156,17 +168,11 @@ def fold(id_col: str, parts: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, text, label)`` of the labelled documents outside the held-out quarter."""
-    known = labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")).dropDuplicates(["id"])
-    texts = docs.filter(fold("doc_id", 4) != 2).select(F.col("doc_id").alias("id"), "text")
-    return texts.join(known, "id")
-
-
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out of training."""
     docs = tables.read(spark, data_dir, "documents")
-    model = fit_toxicity(labelled_texts(docs, tables.read(spark, data_dir, "labels")))
+    labels = tables.read(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    model = fit_toxicity(docs.filter(fold("doc_id", 4) != 2).select(F.col("doc_id").alias("id"), "text"), labels)
     return score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
