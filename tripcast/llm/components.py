@@ -14,15 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass merges each node into the neighbour that a random order of that pass puts
     first, and keeps only links between different nodes. The graph shrinks by a constant
     factor a pass, whatever its shape. Nothing but one flag per pass reaches the driver.
+    At the end the passes are followed backwards, each over the nodes that it still had.
     """
-    nodes = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    merged = nodes.withColumn("at", F.col("id"))
-    step = 0
+    passes: list[DataFrame] = []
     while links.head(1):
         both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
         def rank(name: str):
-            return F.struct(F.xxhash64(F.lit(step), name).alias("order"), F.col(name).alias("id"))
+            return F.struct(F.xxhash64(F.lit(len(passes)), name).alias("order"), F.col(name).alias("id"))
 
         moves = both.groupBy("a").agg(F.min(rank("b")).alias("first"))
         moves = tables.materialise(
@@ -32,7 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .filter("to_a != to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
                  .distinct())
         links = tables.materialise(links, "merge-links")
-        merged = merged.join(moves, "at", "left").select("id", F.coalesce("to", "at").alias("at"))
-        step += 1
-    smallest = merged.groupBy("at").agg(F.min("id").alias("component"))
-    return tables.materialise(merged.join(smallest, "at").select("id", "component"), "components")
+        passes.append(moves)
+    if not passes:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    merged = passes.pop()
+    while passes:
+        later = merged.select(F.col("at").alias("to"), F.col("to").alias("end"))
+        merged = passes.pop().join(later, "to", "left").select("at", F.coalesce("end", "to").alias("to"))
+        merged = tables.materialise(merged, "merged")
+    smallest = merged.groupBy("to").agg(F.min("at").alias("component"))
+    return tables.materialise(merged.join(smallest, "to").select(F.col("at").alias("id"), "component"), "components")
