@@ -54,7 +54,7 @@ def ips(text: str) -> list[tuple[int, int]]:
         for i in range(0, len(parts) - 3, 4):
             four = parts[i:i + 4]
             end = start + sum(map(len, four)) + 3
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in four):
+            if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in four):
                 found.append((start, end))
             start = end + 1
     return found
