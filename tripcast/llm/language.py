@@ -12,7 +12,6 @@ n-gram of the whole text and never builds a vector.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ FEATURES = 1 << 15
 GRAMS = 3
 SCALE = 100.0
 SLICE_CHARS = 1_000_000
-LETTER = re.compile(r"[^\W\d_]")
 #: Code points below 128 that are not lower-case letters count as a gap between words.
 GAP = np.array([code if 97 <= code < 123 else 32 for code in range(128)], np.uint32)
 
@@ -150,7 +148,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     def identify(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
         out = pd.DataFrame({"language": "und", "score": 0.0}, index=range(len(texts)))
-        known = [i for i, text in enumerate(texts) if model and text and LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if model and text and any(map(str.isalpha, text))]
         if known:
             found = model.probabilities([texts.iloc[i] for i in known])
             out.loc[known, "language"] = np.array(model.languages, object)[found.argmax(axis=1)]
