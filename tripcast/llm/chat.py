@@ -93,11 +93,19 @@ class Repair:
 
 
 def render(role: int, text: str, action: str, template: str) -> str:
-    """What a turn adds to the rendered conversation, with an inserted empty turn before it."""
+    """What a turn adds to the rendered conversation, up to the end of its text.
+
+    An inserted empty turn comes before it; a merged text begins on a new line.
+    """
     if action == "merge":
-        return f"{text}\n"
+        return f"\n{text}"
     empty = template.format(role=action.split()[1].rstrip(","), text="") if action.startswith("insert") else ""
-    return empty + template.format(role=ROLES[role], text=text)
+    return empty + template.partition("{text}")[0].format(role=ROLES[role]) + text
+
+
+def ending(role: str, template: str) -> str:
+    """What closes a turn of ``role`` once no other is merged with it."""
+    return template.partition("{text}")[2].format(role=role)
 
 
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", template: str = TEMPLATE) -> DataFrame:
@@ -117,27 +125,33 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", template: str = TE
                                                                   "role", "text")
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state, position, out = None, None, 0, []
+        current, state, position, out, waiting = None, None, 0, [], None
 
-        def write(settled: list[tuple]) -> None:
-            nonlocal position
+        def write(settled: list[tuple], last: bool = False) -> None:
+            """Pass turns on; the latest one waits until the next shows whether it is complete."""
+            nonlocal position, waiting
             for (conv, turn, text), role, action in settled:
-                out.append((conv, position, turn, ROLES[role], text, action, render(role, text, action, template)))
+                if waiting:
+                    out.append((*waiting[:-1], waiting[-1] + ("" if action == "merge" else ending(waiting[3], template))))
+                waiting = (conv, position, turn, ROLES[role], text, action, render(role, text, action, template))
                 position += 1
+            if last and waiting:
+                out.append((*waiting[:-1], waiting[-1] + ending(waiting[3], template)))
+                waiting = None
 
         for batch in batches:
             convs, alones, numbers, roles, texts = (column.to_pylist() for column in batch.columns)
             for conv, one, number, role, text in zip(convs, alones, numbers, roles, texts):
                 if state is None or (conv, one) != current:
                     if state:
-                        write(state.end())
+                        write(state.end(), last=True)
                     current, state, position = (conv, one), Repair(), 0
                 write(state.add((conv, number, text), ROLES.index(role) if role in ROLES else None))
             if out:
                 yield rows_of(out)
                 out = []
         if state:
-            write(state.end())
+            write(state.end(), last=True)
             yield rows_of(out)
 
     types = [turns.select(conv_col).limit(0).toArrow().schema.types[0], pa.int64(), pa.int64(), *[pa.string()] * 4]
