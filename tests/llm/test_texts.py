@@ -49,6 +49,21 @@ def test_personal_data_of_odd_rows(documents):
     assert found == {1: [], 2: [], 3: [("email", 2, 8), ("ip", 9, 16)]}
 
 
+def test_numbers_of_many_digits():
+    assert personal_data.plain_spans("0" * 5000 + ".1.2.3") == [(0, 5006, "ip")]
+    assert personal_data.plain_spans("9" * 5000 + ".1.2.3") == []
+
+
+def test_merged_turns_stay_inside_their_turn(spark):
+    # Turns made up for the test.
+    turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "user", "d"), (2, 1, "user", "e")]
+    found = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                              template="<|im_start|>{role}\n{text}<|im_end|>\n").orderBy("conv_id", "position").collect()
+    chats = {conv: "".join(r.rendered for r in found if r.conv_id == conv) for conv in (1, 2)}
+    assert chats == {1: "<|im_start|>user\na\nb<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n",
+                     2: "<|im_start|>user\nd\ne<|im_end|>\n"}
+
+
 def test_chat_repair(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (2, 0, "assistant", "x"),
              (3, 0, "user", "q"), (3, 1, "robot", None), (None, 0, "user", "lost"), (None, 0, "user", "too")]
@@ -75,19 +90,19 @@ def test_toxicity_ignores_which_group_is_named(spark):
                                    (4, None)], "id long, text string")
 
     def scores(penalty):
-        model = toxicity.fit_toxicity(labelled, twin_penalty=penalty)
+        model = toxicity.fit_toxicity(labelled.drop("label"), labelled.drop("text"), twin_penalty=penalty)
         return {r.id: r.toxicity for r in toxicity.score_toxicity(texts, model).collect()}
 
     fair, plain = scores(1.0), scores(0.0)
     assert abs(fair[1] - fair[2]) < 0.5 * abs(plain[1] - plain[2])
     assert fair[3] > 0.5 > fair[1] and 0 <= fair[4] < 0.5
-    none = toxicity.fit_toxicity(labelled.limit(0))
+    none = toxicity.fit_toxicity(labelled.drop("label"), labelled.drop("text").limit(0))
     assert all(r.toxicity < 0.01 for r in toxicity.score_toxicity(texts, none).collect())
 
 
 def test_pipeline_drops_what_counts_as_toxic(spark, documents, monkeypatch, tmp_path):
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    monkeypatch.setattr(toxicity, "fit_toxicity", lambda labelled: None)
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, labels: None)
     monkeypatch.setattr(toxicity, "score_toxicity",
                         lambda docs, model: docs.withColumn("toxicity", F.col("text").cast("double")))
     docs = documents([(1, "0.29", "s"), (2, "0.3", "s"), (3, "0.45", "s"), (4, "0.9", "s")])
@@ -100,7 +115,7 @@ def test_language_of_held_out_texts(spark):
     rows = [(i, " ".join("".join(draw.choices(parts[k], k=3)) for _ in range(30)), k)
             for i in range(300) for k in ("aa", "bb")]
     model = language.fit_language(spark.createDataFrame(rows[:400], "id long, text string, label string"))
-    odd = [(900, None, None), (901, "123 --", None), (902, "", None)]
+    odd = [(900, None, None), (901, "123 --", None), (902, "", None), (903, "½ ² ① Ⅷ", None)]
     table = spark.createDataFrame(rows[400:] + odd, "id long, text string, truth string")
     found = language.identify_language(table, model).collect()
     assert all(r.language == (r.truth or "und") and 0 <= r.language_score <= 1 for r in found)

@@ -84,3 +84,10 @@ def test_mix_meets_its_targets(documents):
     assert len(found) == len(rows) and sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert all(targets[s] <= 2 * sizes[s] and abs(taken[s] - targets[s]) <= 64 for s in targets)
     assert mixing.mix_sources(documents([])).count() == 0
+
+
+def test_folders_as_hadoop_names_them(monkeypatch):
+    monkeypatch.setattr(token_files, "FileSystem", type("Store", (), {"from_uri": staticmethod(lambda uri: uri)}))
+    assert token_files.file_system("s3a://bucket/work") == "s3://bucket/work"
+    assert token_files.file_system("dbfs:/work") == "/dbfs/work"
+    assert token_files.file_system("/work") == "/work"

@@ -117,6 +117,16 @@ class TokenReader:
             yield int(self.docs[row, 0]), int(before[row]), content[at:at + counts[row]]
 
 
+def file_system(folder: str) -> tuple[FileSystem, str]:
+    """The store of a folder and the path there, also for the forms of a path that only Hadoop knows."""
+    scheme, found, rest = folder.partition(":/")
+    if found and scheme in ("s3a", "s3n"):
+        return FileSystem.from_uri(f"s3:/{rest}")
+    if found and scheme == "dbfs":  # mounted on every machine
+        return FileSystem.from_uri(f"/dbfs/{rest.lstrip('/')}")
+    return FileSystem.from_uri(folder)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Write the ids of all documents under ``folder`` in ascending order of their integer id.
@@ -131,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     width = 2 if max(Tokenizer.from_str(tokenizer).get_vocab_size() - 1, end_id) < 65536 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = file_system(folder)
         files.create_dir(root, recursive=True)
         name = f"{root}/tokens-{TaskContext.get().partitionId():06d}.zst"
         part = f"{name}.{uuid.uuid4().hex}.part"
@@ -168,7 +178,7 @@ def read_token_files(manifest: DataFrame, folder: str, wanted: DataFrame | None
     schema = "doc_id long, start long, n_tokens long, ids binary"
 
     def stored(file: str, before: int, only: set[int] | None) -> Iterator[pa.RecordBatch]:
-        files, _ = FileSystem.from_uri(folder)
+        files, _ = file_system(folder)
         with files.open_input_file(file) as stream:
             rows, held = [], 0
             for key, start, ids in TokenReader(stream).read(only):
@@ -194,7 +204,7 @@ def read_token_files(manifest: DataFrame, folder: str, wanted: DataFrame | None
         return placed.mapInArrow(everything, schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, _ = FileSystem.from_uri(folder)
+        files, _ = file_system(folder)
         for rows in batches:
             for row in rows.to_pylist():
                 with files.open_input_file(row["file"]) as stream:
