@@ -18,9 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that do not count as toxic for a classifier trained on the ``labels`` table."""
     tables.ship_package(spark)
     labels = tables.read(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    labelled = docs.select(F.col("doc_id").alias("id"), "text").join(labels.dropDuplicates(["id"]), "id")
-    scored = toxicity.score_toxicity(docs.select(F.struct(*docs.columns).alias("doc"), "text"),
-                                     toxicity.fit_toxicity(labelled))
+    model = toxicity.fit_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    scored = toxicity.score_toxicity(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
     return scored.filter(F.col("toxicity") < toxicity.TOXIC_FROM).select("doc.*")
 
 
