@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tripcast.llm import tables
 from tripcast.llm.hashing import GOLDEN, mix, word_hashes
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
 SCALE = 2_000_000
 #: 64-bit words of the table that tells tasks which phrases to extend.
 TABLE_WORDS = 1 << 21
