@@ -8,14 +8,15 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["train_users", "test_users", "web_sessions", "countries", "age_gender_bkts"]
+TABLES = ["train_users", "test_users", "web_sessions", "timed_actions", "countries", "age_gender_bkts", "documents"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
@@ -30,7 +31,7 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.date()
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     return v
 
 
@@ -43,7 +44,7 @@ def _close(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:10] == str(b)[:10]
+        return str(a).removesuffix(" 00:00:00") == str(b).removesuffix(" 00:00:00")
     return a == b
 
 

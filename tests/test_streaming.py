@@ -90,3 +90,14 @@ def test_dedupe_emits_each_row_once(spark, layout):
 def test_table_stream_matches_batch(spark, sf_small, name):
     got = getattr(ss, name)(spark, sf_small)
     assert_same_rows(got, duckdb_frame(sf_small, getattr(ss, f"{name.upper()}_SQL")))
+
+
+def test_result_tables_are_compacted(spark, tmp_path):
+    table = ss.UpsertTable(str(tmp_path / "result"), ["k"], compact_every=3)
+    for batch in range(8):
+        rows = [("a", batch), (f"only {batch}", batch)]
+        for _ in range(1 + (batch == 5)):  # a batch may be written again after a failure
+            table.write_batch(spark.createDataFrame(rows, "k string, n long"), batch)
+    found = table.read(spark, "k string, n bigint")
+    assert {r.k: r.n for r in found.collect()} == {"a": 7, **{f"only {i}": i for i in range(8)}}
+    assert {file.split("batch_id=")[1][0] for file in found.inputFiles()} == {"5", "6", "7"}

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the five raw tables of the booking site.
+"""Declared schemas and readers for the raw tables of the booking site.
 
 Every reader applies a declared schema (no inference), so a file whose types
 drift fails at read time instead of producing silently different features.
@@ -46,6 +46,15 @@ WEB_SESSIONS_SCHEMA = T.StructType([
     T.StructField("secs_elapsed", T.DoubleType(), True),
 ])
 
+TIMED_ACTIONS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType(), True),
+    T.StructField("event_time", T.TimestampNTZType(), True),
+    T.StructField("action", T.StringType(), True),
+    T.StructField("action_type", T.StringType(), True),
+    T.StructField("device_type", T.StringType(), True),
+    T.StructField("load_date", T.DateType(), True),
+])
+
 COUNTRIES_SCHEMA = T.StructType([
     T.StructField("country_destination", T.StringType(), True),
     T.StructField("lat_destination", T.DoubleType(), True),
@@ -68,6 +77,7 @@ SCHEMAS = {
     "train_users": TRAIN_USERS_SCHEMA,
     "test_users": TEST_USERS_SCHEMA,
     "web_sessions": WEB_SESSIONS_SCHEMA,
+    "timed_actions": TIMED_ACTIONS_SCHEMA,
     "countries": COUNTRIES_SCHEMA,
     "age_gender_bkts": AGE_GENDER_BKTS_SCHEMA,
 }
@@ -129,6 +139,10 @@ def web_sessions(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Da
     return read_table(spark, base_dir, "web_sessions", fmt)
 
 
+def timed_actions(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, base_dir, "timed_actions", fmt)
+
+
 def countries(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, base_dir, "countries", fmt)
 

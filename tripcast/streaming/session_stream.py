@@ -10,14 +10,14 @@ emits each pair once; those first occurrences are unioned with the raw rows and
 one stateful aggregation counts both. The running result is emitted in update
 mode; ``foreachBatch`` writes each batch's updated rows under its batch id
 (overwriting on replay, so a retried batch is written once), and the current
-table is the latest row per key.
+table is the latest row per key. At intervals a batch writes the whole current table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +29,7 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_on_disk(spark: SparkSession) -> None:
+def keep_state_on_disk(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session already chose a provider.
 
     The seen (key, value) pairs grow with the log and have no event time to
@@ -39,7 +39,7 @@ def _state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
 
 
-def _stream_path(spark: SparkSession, source: str) -> str:
+def stream_path(spark: SparkSession, source: str) -> str:
     """A file stream watches folders or globs; a single file becomes a one-name glob."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
@@ -49,41 +49,73 @@ def _stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the micro-batches that were written under ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(target)] if files.exists(target) else []
+    return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
+
 def session_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The session log under ``source`` (a Parquet file, folder or glob) as a stream."""
     reader = spark.readStream.schema(tables.WEB_SESSIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return tables.nan_to_null(reader.parquet(_stream_path(spark, source)))
+    return tables.nan_to_null(reader.parquet(stream_path(spark, source)))
 
 
 class UpsertTable:
-    """A result table fed by update-mode micro-batches, keyed by ``keys``."""
+    """A result table fed by update-mode micro-batches, keyed by ``keys``.
 
-    def __init__(self, path: str, keys: list[str]):
+    Every ``compact_every``-th batch writes the whole current table instead of its updates,
+    so a read never goes further back than that.
+    """
+
+    def __init__(self, path: str, keys: list[str], compact_every: int = 20):
         self.path = path
         self.keys = keys
+        self.compact_every = compact_every
+
+    def _folder(self, batch_id: int) -> str:
+        return os.path.join(self.path, f"batch_id={batch_id}")
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
+        values = [c for c in updates.columns if c not in (*self.keys, "batch_id")]
+        newest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+        return newest.select(*self.keys, *[F.col("newest")[c].alias(c) for c in values])
+
+    def _updates(self, spark: SparkSession, upto: int) -> DataFrame | None:
+        """All updates since the last whole table, up to and with batch ``upto``."""
+        first = max(0, (upto + 1) // self.compact_every * self.compact_every - 1)
+        folders = [self._folder(i) for i in range(first, upto + 1)]
+        written = [folder for folder in folders if path_exists(spark, os.path.join(folder, "_SUCCESS"))]
+        return spark.read.option("basePath", self.path).parquet(*written) if written else None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        if (batch_id + 1) % self.compact_every == 0:
+            before = self._updates(batch.sparkSession, batch_id - 1)
+            if before is not None:
+                updates = batch.withColumn("batch_id", F.lit(batch_id))
+                batch = self._latest(before.unionByName(updates)).select(*batch.columns)
+        batch.write.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Latest row per key over all written batches (``schema`` is a DDL string)."""
+        """The current row of every key (``schema`` is a DDL string)."""
         columns = [part.split()[0] for part in schema.split(",")]
-        try:
-            updates = spark.read.parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return spark.createDataFrame([], schema)
-            raise
-        latest = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.desc("batch_id"))
-        return (updates.withColumn("__n", F.row_number().over(latest)).filter(F.col("__n") == 1)
-                .select(*columns))
+        last = max(batch_ids(spark, self.path), default=-1)
+        updates = self._updates(spark, last)
+        return spark.createDataFrame([], schema) if updates is None else self._latest(updates).select(*columns)
 
 
 def run_available(df: DataFrame, table: UpsertTable, checkpoint: str, mode: str = "update") -> StreamingQuery:
     """Process everything available now from the checkpointed position, then stop."""
-    _state_on_disk(df.sparkSession)
+    keep_state_on_disk(df.sparkSession)
     q = (df.writeStream.outputMode(mode).foreachBatch(table.write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -143,7 +175,7 @@ def run_user_activity(spark: SparkSession, source: str, result: str, checkpoint:
 def run_dedupe(spark: SparkSession, source: str, result: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct log row once to a Parquet table (exactly once across restarts)."""
-    _state_on_disk(spark)
+    keep_state_on_disk(spark)
     distinct = session_stream(spark, source, max_files_per_trigger).dropDuplicates(LOG_COLUMNS)
     q = (distinct.writeStream.outputMode("append").format("parquet").option("path", result)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
