@@ -2,32 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.session import work_dir
+from tripcast.session import ship_package, work_dir
 from tripcast.sources.tables import table_path
 
 ROW_KEY = "_row_key"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-PACKAGE = "tripcast"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, as ``--py-files`` would."""
-    context = spark.sparkContext
-    if not any(file.endswith(f"/{PACKAGE}.zip") for file in context.listFiles):
-        root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-        target = os.path.join(tempfile.mkdtemp(prefix=f"{PACKAGE}-"), PACKAGE)
-        context.addPyFile(shutil.make_archive(target, "zip", root, PACKAGE))
-
-
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table as stored, with all its columns."""
     ship_package(spark)
