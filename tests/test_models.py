@@ -15,7 +15,7 @@ from tripcast.sources import tables
 
 # Small boosters keep the suite quick; the shapes and checks are the same.
 AGE_PARAMS = BoostParams(rounds=20, depth=3, learning_rate=0.1, row_sample=0.8, min_child=3, seed=1000)
-DEST_PARAMS = BoostParams(rounds=10, depth=3, learning_rate=0.1, column_sample=0.8, seed=123)
+DEST_PARAMS = BoostParams(rounds=100, depth=3, learning_rate=0.1, column_sample=0.8, seed=123)
 
 
 def test_feature_row_count(spark, sf_small):
@@ -45,6 +45,13 @@ def test_impute_fills_every_age_and_keeps_known(spark, sf_small):
     assert row.train_rows > 0 and row.holdout_rows > 0 and row.rmse >= 0
 
 
+def test_age_model_is_no_worse_than_the_mean(spark, sf_mid):
+    _, report = impute.trained_age_model(spark, sf_mid)
+    row = report.first()
+    assert row.rmse <= row.mean_rmse + 1e-12
+    assert impute.age_model_rmse(spark, sf_mid).columns == ["train_rows", "holdout_rows", "rmse"]
+
+
 def test_age_model_learns_a_planted_signal(spark, sf_small):
     # Made-up ages: social sign-ups are 60, all others 25.
     planted = F.when(F.col("signup_method") == "email", F.log1p(F.lit(25.0))).otherwise(F.log1p(F.lit(60.0)))
@@ -62,8 +69,8 @@ def run(spark, sf_small):
     return predict.destination_run(spark, sf_small, params=DEST_PARAMS, age_params=AGE_PARAMS)
 
 
-def test_classifier_ignores_what_only_bookers_have(run):
-    names = {name for stage in run.model().stages if stage.hasParam("inputCols") for name in stage.getInputCols()}
+def test_classifier_ignores_what_only_bookers_have(spark, run):
+    names = set(run.model(spark).bins.columns)
     assert names and not names & {*predict.OUTCOME_COLUMNS, merge.LABEL, *merge.DATE_COLUMNS}
 
 
@@ -77,7 +84,7 @@ def test_accuracy_is_reported_beside_the_submission(spark, sf_mid, tmp_path):
     assert found == pytest.approx({r.split: r.accuracy for r in metrics}) and set(found) == {"validation", "test"}
     labelled = predict.with_split(predict.destination_run(spark, sf_mid, **options).matrix(spark)).filter(merge.FLAG)
     for r in majority_share_by(labelled, "split", merge.LABEL).filter("split != 'train'").collect():
-        assert found[r.split] >= r.majority_share - 0.01
+        assert found[r.split] >= r.majority_share
 
 
 def test_saved_model_scores_each_unlabelled_user_once(spark, sf_small, run, tmp_path):
@@ -119,14 +126,14 @@ def test_feature_fill_report_matches_filled_table(spark, data_root, which):
 
 
 def test_ndcg_gain_matches_brute_force(spark, run):
-    model = run.model()
-    labels = list(model.stages[-1].getLabels())
+    model = run.model(spark)
+    labels = model.labels
     rows = predict.with_split(run.matrix(spark)).filter(F.col(merge.FLAG))
     scored = predict.ranked_gain_of(model.transform(rows), labels)
-    got = scored.select(merge.LABEL, "rawPrediction", predict.PREDICTED, "gain").collect()
+    got = scored.select(merge.LABEL, "probabilities", predict.PREDICTED, "gain").collect()
     hits = 0
     for r in got:
-        scores = list(r.rawPrediction.toArray())
+        scores = r.probabilities
         if r[merge.LABEL] in labels:
             mine = scores[labels.index(r[merge.LABEL])]
             rank = 1 + sum(s > mine for s in scores) + scores[:labels.index(r[merge.LABEL])].count(mine)
@@ -140,16 +147,14 @@ def test_ndcg_gain_matches_brute_force(spark, run):
 
 
 def test_ndcg_of_made_up_scores(spark):
-    from pyspark.ml.linalg import Vectors
     # Made-up confidences over three classes for the gain rule alone.
-    df = spark.createDataFrame([("a", Vectors.dense([0.9, 0.5, 0.1])), ("b", Vectors.dense([0.9, 0.5, 0.1])),
-                                ("c", Vectors.dense([0.2, 0.2, 0.1])), ("zz", Vectors.dense([0.3, 0.2, 0.1]))],
-                               [merge.LABEL, "rawPrediction"])
+    df = spark.createDataFrame([("a", [0.9, 0.5, 0.1]), ("b", [0.9, 0.5, 0.1]),
+                                ("c", [0.2, 0.2, 0.1]), ("zz", [0.3, 0.2, 0.1])],
+                               [merge.LABEL, "probabilities"])
     gains = {r[merge.LABEL]: r.gain for r in predict.ranked_gain_of(df, ["a", "b", "c"]).collect()}
     assert gains == pytest.approx({"a": 1.0, "b": 1 / math.log2(3), "c": 0.5, "zz": 0.0})
 
 
 def test_equal_scores_earn_no_full_gain(spark):
-    from pyspark.ml.linalg import Vectors
-    df = spark.createDataFrame([("c", Vectors.dense([0.2, 0.2, 0.2]))], [merge.LABEL, "rawPrediction"])
+    df = spark.createDataFrame([("c", [0.2, 0.2, 0.2])], [merge.LABEL, "probabilities"])
     assert predict.ranked_gain_of(df, ["a", "b", "c"]).first().gain == pytest.approx(0.5)

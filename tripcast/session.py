@@ -9,6 +9,7 @@ single-machine runs work without configuration.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -45,6 +46,18 @@ def build_session(master: str | None = None, app_name: str = "tripcast",
     return builder.getOrCreate()
 
 
+PACKAGE = "tripcast"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, as ``--py-files`` would."""
+    context = spark.sparkContext
+    if not any(file.endswith(f"/{PACKAGE}.zip") for file in context.listFiles):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        target = os.path.join(tempfile.mkdtemp(prefix=f"{PACKAGE}-"), PACKAGE)
+        context.addPyFile(shutil.make_archive(target, "zip", root, PACKAGE))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
