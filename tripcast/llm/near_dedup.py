@@ -38,7 +38,7 @@ MARKS = 2048
 FIRST_WORDS = 8
 #: Nodes of a bucket that one task compares with the others.
 BLOCK_NODES = 500
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:

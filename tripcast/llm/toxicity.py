@@ -26,7 +26,7 @@ from tripcast.llm.linear import SparseRows, fit_softmax, softmax
 
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Texts with this score or more count as toxic.
 TOXIC_FROM = 0.3
 #: Groups whose members are swapped for one another.
