@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tripcast.ml.boosting import BoostParams
 from tripcast.operators.metrics import majority_share_by
-from tripcast.plans import impute, merge, predict
+from tripcast.plans import backtest, impute, merge, predict
 from tripcast.sources import tables
 
 # Small boosters keep the suite quick; the shapes and checks are the same.
@@ -158,3 +158,49 @@ def test_ndcg_of_made_up_scores(spark):
 def test_equal_scores_earn_no_full_gain(spark):
     df = spark.createDataFrame([("c", [0.2, 0.2, 0.2])], [merge.LABEL, "probabilities"])
     assert predict.ranked_gain_of(df, ["a", "b", "c"]).first().gain == pytest.approx(0.5)
+
+
+def test_features_are_packed_without_a_column_per_level(spark, sf_small):
+    merged = merge.merge_features(spark, sf_small)
+    packed = predict.assemble_features_of(merged)
+    assert packed.columns == [merge.KEY, merge.LABEL, merge.FLAG, "features"]
+    table = merged.drop(*merge.DATE_COLUMNS)
+    categories = merge.category_columns(table)
+    levels = sum(table.select(c).filter(F.col(c).isNotNull()).distinct().count() for c in categories)
+    rows = {r[merge.KEY]: r.features for r in packed.collect()}
+    assert {v.size for v in rows.values()} == {levels + len(merge.feature_columns(table)) - len(categories)}
+    numeric = [c for c in merge.feature_columns(table) if c not in categories]
+    for r in merged.limit(20).collect():
+        assert list(rows[r[merge.KEY]].toArray()[levels:]) == [float(r[c]) for c in numeric]
+        assert sum(rows[r[merge.KEY]].toArray()[:levels]) == sum(r[c] is not None for c in categories)
+
+
+def test_backtest_counts_every_user_of_a_quarter(spark, sf_mid, tmp_path):
+    fast = BoostParams(rounds=10, column_sample=0.8)
+    found = backtest.backtest_destination_by_quarter(spark, sf_mid, params=fast, age_params=fast, report_path=str(tmp_path / "r"))
+    users = tables.train_users(spark, sf_mid)
+    labels = users.select(merge.LABEL).distinct().count()
+    rows = found.collect()
+    assert len(rows) == labels * len(backtest.CUTOFFS)
+    for cutoff, first, last in [(backtest.CUTOFFS[0], "2014-01-01", "2014-03-31"), (backtest.CUTOFFS[1], "2014-04-01", "2014-06-30")]:
+        own = [r for r in rows if r.cutoff == cutoff]
+        actual = dict(users.filter(F.col("date_account_created").between(first, last)).groupBy(merge.LABEL).count().collect())
+        assert {r[merge.LABEL]: r.users for r in own if r.users} == actual
+        assert sum(r.predicted for r in own) == sum(r.users for r in own)
+        assert all(r.hits <= min(r.users, r.predicted) for r in own)
+        assert sum(r.hits for r in own) / sum(r.users for r in own) >= max(actual.values()) / sum(actual.values()) - 0.02
+    assert {r.most_frequent_share for r in spark.read.json(str(tmp_path / "r")).collect()} <= {r.users / sum(
+        q.users for q in rows if q.cutoff == r.cutoff) for r in rows}
+
+
+def test_ages_as_written(spark, sf_small):
+    rows = impute.age_as_written_comparison(spark, sf_small, AGE_PARAMS).collect()
+    assert len(rows) == tables.all_users(spark, sf_small).count()
+    for r in rows:
+        assert r.corrected is not None
+        if r.recorded is None:
+            assert r.as_written > r.corrected > 0  # a year too high
+        else:
+            assert r.as_written == pytest.approx(math.log1p(r.recorded))
+            if 10 <= r.recorded <= 100:
+                assert r.corrected == pytest.approx(r.as_written)

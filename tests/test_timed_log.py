@@ -8,13 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.plans import action_sketches, drift, first_week, visits
+from tripcast.plans import action_sketches, booking_curve, drift, first_week, visits
 from tripcast.sources import tables
 from tripcast.streaming import hourly_activity
 from tests.oracle import assert_same_rows, duckdb_frame
 
 CASES = [(visits, "sessionize_actions"), (visits, "session_gap_features"), (visits, "booking_request_by_prior_action"),
-         (first_week, "first_week_features"), (drift, "train_scoring_drift"), (hourly_activity, "hourly_activity_stream")]
+         (first_week, "first_week_features"), (drift, "train_scoring_drift"), (booking_curve, "booking_curve_by_channel"), (hourly_activity, "hourly_activity_stream")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
