@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripcast.llm import mixing, packing, token_files
 from tripcast.llm.encoding import encoder, tokenizer_json
@@ -91,3 +92,19 @@ def test_folders_as_hadoop_names_them(monkeypatch):
     assert token_files.file_system("s3a://bucket/work") == "s3://bucket/work"
     assert token_files.file_system("dbfs:/work") == "/dbfs/work"
     assert token_files.file_system("/work") == "/work"
+
+
+def test_wordless_documents_are_split_over_shards(spark, documents, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_DOCS", 10)
+    docs = documents([(i, "", "empty") for i in range(100)] + [(200 + i, "one two three", "s") for i in range(40)])
+    written, materialise = {}, mixing.tables.materialise
+
+    def watched(df, name):
+        written[name] = materialise(df, name)
+        return written[name]
+
+    monkeypatch.setattr(mixing.tables, "materialise", watched)
+    found = mixing.mix_sources(docs.withColumn("_copy", F.lit(1))).collect()
+    assert {r.name: r.shards for r in written["source-quotas"].collect()} == {"=empty": 10, "=s": 4}
+    assert len(found) == 140 and sum(r.taken for r in found if r.doc_id < 200) == 0
+    assert mixing.mixed_documents(docs.withColumn("_copy", F.lit(1))).columns[-1] == "_copy"

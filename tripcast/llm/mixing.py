@@ -22,13 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 16
 SHARD_WORDS = 2_000_000
-
-SOURCE_SIZES_SQL = r"""
-SELECT doc_id, size, sum(size) OVER (PARTITION BY source) AS source_size
-FROM (SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
-      FROM documents)
-"""
-
+#: Documents of a shard at most on average, so that sources without words are split as well.
+SHARD_DOCS = 500_000
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
                    most: float = 2.0) -> DataFrame:
@@ -97,11 +92,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     total = Window.partitionBy(F.lit(1))
     sources = apportion(targets, "target", F.round(F.sum("target").over(total) / block_words), [], ["source"])
-    sources = sources.withColumnRenamed("quota", "source_quota").withColumn(
-        "shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words)))
     # One row per source; the null source joins through a key that is never null.
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("name")
-    sources = tables.materialise(sources.select(name, "source_size", "target", "source_quota", "shards"), "source-quotas")
+    sources = sources.select(name, "source_size", "target", F.col("quota").alias("source_quota")).join(
+        sized.groupBy(name).agg(F.count(F.lit(1)).alias("docs")), "name")
+    sources = tables.materialise(sources.withColumn("shards", F.greatest(
+        F.lit(1), F.ceil(F.col("source_size") / shard_words), F.ceil(F.col("docs") / SHARD_DOCS))).drop("docs"), "source-quotas")
     dealt = (sized.select("id", "size", name).join(sources, "name")
              .withColumn("order", F.xxhash64(F.lit(seed), "id"))
              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "id"), "shards")))
@@ -135,7 +131,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     """The mix itself: whole rows of ``docs``, each as often as the mix takes it."""
     keyed, key = tables.with_row_key(docs, id_col)
     taken = mix_sources(keyed, key, **options).filter("copies > 0").select(
-        key, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("_copy"))
+        key, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("copy")).drop("copy")
     return keyed.join(taken, key).select(*docs.columns)
 
 
