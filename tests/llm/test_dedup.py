@@ -16,16 +16,29 @@ ODD = [(1, None, "a"), (2, "", "a"), (3, "Two Words", None), (4, "two words", "b
 
 @pytest.mark.parametrize("key_bits", [64, 2])
 def test_equal_texts_share_the_largest_id_however_weak_the_key(documents, key_bits):
-    found = exact_dedup.exact_duplicates(documents(ODD), key_bits=key_bits, bucket_entries=1, max_depth=6).collect()
+    found = exact_dedup.exact_duplicates(documents(ODD), key_bits=key_bits, bucket_docs=1, max_depth=6).collect()
     assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {
         1: (2, 2), 2: (2, 2), 3: (4, 2), 4: (4, 2), 5: (5, 1), 6: (6, 1), 7: (7, 1), 8: (9, 2), 9: (9, 2)}
     assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
 
 
 def test_directory_splits_until_buckets_fit(spark):
-    keys = spark.range(64).selectExpr("shiftleft(id, 58) AS key")
-    slots = exact_dedup.directory(keys, bucket_entries=4, start_depth=1, max_depth=6).collect()
-    assert len(slots) == 64 and {r.depth for r in slots} == {4}
+    keys = spark.range(64).selectExpr("shiftleft(id, 58) AS key", "1L AS n_docs")
+    slots = exact_dedup.directory(keys, bucket_docs=4, start_depth=1, max_depth=6).collect()
+    assert len(slots) == 64 and {r.depth for r in slots} == {4} and {r.owners for r in slots} == {1}
+
+
+def test_text_with_many_copies_is_dealt_to_several_owners(spark, documents):
+    keys = spark.range(64).selectExpr("shiftleft(id, 58) AS key", "if(id = 9, 41L, 1L) AS n_docs")
+    slots = {r.slot: r for r in exact_dedup.directory(keys, bucket_docs=4, start_depth=1, max_depth=6).collect()}
+    assert slots[9].owners == 11 and slots[9].depth == 6 and all(slots[i].owners == 1 for i in slots if i != 9)
+    rows = [(i, "Copy" if i % 3 else f"text {i % 50}", "s") for i in range(400)]
+    found = exact_dedup.exact_duplicates(documents(rows), bucket_docs=20, max_depth=8).collect()
+    groups = {}
+    for i, text, _ in rows:
+        groups.setdefault(text, []).append(i)
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {
+        i: (max(groups[text]), len(groups[text])) for i, text, _ in rows}
 
 
 def test_repeated_and_missing_ids_stay_apart(documents):
