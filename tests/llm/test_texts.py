@@ -157,3 +157,22 @@ def test_queries_of_one_bucket_are_split(spark, monkeypatch):
     assert max(sizes) < 200
     assert len(found) == len({(r.query_id, r["rank"]) for r in found}) == 5 * len(vectors)
     assert all(r.vec_id < 900 and r.score > 0.999 for r in found if r.query_id < 900)
+
+
+def test_larger_tables_score_a_smaller_share_of_their_rows():
+    draw, shares = np.random.default_rng(3), []
+    for count in (4000, 32000):  # made-up clusters of about 20 vectors
+        vectors = draw.standard_normal((count // 20, 64))[draw.integers(0, count // 20, count)]
+        vectors += 0.3 * draw.standard_normal(vectors.shape)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        asked = draw.choice(count, 200, replace=False)
+        scores = unit[asked] @ unit.T
+        scores[np.arange(200), asked] = -2
+        near = np.argpartition(-scores, 5, axis=1)[:, :5]
+        hashes, probes = neighbours.fit_hashes(np.repeat(vectors[asked[:64]], 5, axis=0), vectors[near[:64].ravel()],
+                                               vectors[:20000], count, count // 8, 0.97, 11)
+        looked, rows = hashes.probes(vectors[asked[64:]], probes), hashes.buckets(vectors)
+        scored = np.array([[np.isin(row, one) for one in table] for row, table in zip(rows, looked)])
+        assert np.take_along_axis(scored.any(axis=0), near[64:], axis=1).mean() >= 0.9
+        shares.append(scored.sum() / scored.shape[1] / count)
+    assert shares[1] < shares[0] / 2 < 0.25

@@ -5,9 +5,12 @@ cells, in several tables. A query looks into its own bucket of each table and th
 the buckets around it, in the order of how likely a near vector fell there, judged by
 the query's distance to the cell borders. Candidates are ranked by their exact cosine.
 
-How many buckets to visit is measured, not guessed: a fixed number of pilot queries is
-searched exactly over all rows first, and the smallest number of probes that finds
-``recall`` of their neighbours is used. The rows of a large bucket and the queries that look into it are both split, and
+The number of tables and projections and how many buckets to visit are measured, not
+guessed: a fixed number of pilot queries is searched exactly over all rows first. Each
+shape of ``SHAPES`` gets the smallest number of probes that finds ``recall`` of their
+neighbours, and a sample of rows tells how many rows it would then score. The cheapest
+shape is used: one coarse table while there are few rows, finer buckets as they grow in
+number. All rows are indexed. The rows of a large bucket and the queries that look into it are both split, and
 each part of the one meets each block of the other in a group of bounded size. Vectors
 with many equal copies are represented by the few copies that can appear in an answer.
 """
@@ -26,44 +29,90 @@ from pyspark.sql import functions as F
 
 from tripcast.llm import tables
 
-TABLES, PROJECTIONS, WIDTH = 4, 3, 1.2
-REACH = 2
-PILOTS = 64
+#: Tables, projections per table, and the farthest cells to try on each line.
+SHAPES = [(1, 2, 4), (1, 3, 3), (1, 5, 1), (2, 5, 1), (4, 5, 1), (4, 7, 1), (4, 9, 1)]
+WIDTH = 1.0
+#: A probe moves at most so many coordinates out of the query's own cell.
+MOVED = 3
+#: Moving a vector to a bucket takes about as long as scoring so many pairs.
+MOVE_COST = 100
+PILOTS, SAMPLE = 64, 20_000
 GROUP_ROWS = 2000
 GROUP = ["hashed", "bucket", "part", "block"]
-STEPS = np.array(list(itertools.product(range(-REACH, REACH + 1), repeat=PROJECTIONS)))
+
+
+def steps_around(projections: int, reach: int) -> np.ndarray:
+    """Every way to leave a cell by up to ``reach`` cells in up to ``MOVED`` coordinates."""
+    found = [np.zeros((1, projections), np.int64)]
+    away = [step for step in range(-reach, reach + 1) if step]
+    for count in range(1, min(MOVED, projections) + 1):
+        moves = np.array(list(itertools.product(away, repeat=count)))
+        for at in itertools.combinations(range(projections), count):
+            steps = np.zeros((len(moves), projections), np.int64)
+            steps[:, at] = moves
+            found.append(steps)
+    return np.concatenate(found)
 
 
 class Hashes:
     """Bucket numbers of vectors, and of the places near a query."""
 
-    def __init__(self, size: int, seed: int) -> None:
+    def __init__(self, size: int, seed: int, tables: int, projections: int, reach: int) -> None:
         draw = np.random.default_rng(seed)
-        self.lines = draw.standard_normal((TABLES, PROJECTIONS, size))
-        self.shifts = draw.uniform(0, WIDTH, (TABLES, PROJECTIONS))
+        self.lines = draw.standard_normal((tables, projections, size))
+        self.shifts = draw.uniform(0, WIDTH, (tables, projections))
+        self.factors = draw.integers(1, 2**62, projections) * 2 + 1
+        self.reach, self.steps = reach, steps_around(projections, reach)
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """Position of each vector on each line, in cells: ``(tables, vectors, projections)``."""
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         return (np.einsum("tpd,nd->tnp", self.lines, unit) + self.shifts[:, None]) / WIDTH
 
-    @staticmethod
-    def number(cells: np.ndarray) -> np.ndarray:
-        return ((cells.astype(np.int64) + 512) * 1024 ** np.arange(PROJECTIONS)).sum(axis=-1)
+    def number(self, cells: np.ndarray) -> np.ndarray:
+        return (cells.astype(np.int64) * self.factors).sum(axis=-1)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         return self.number(np.floor(self.places(vectors)))
 
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """Buckets around each vector, likeliest first: ``(tables, vectors, len(STEPS))``."""
-        places = self.places(vectors)
-        cells = np.floor(places)
-        inside = places - cells
-        gaps = np.stack([np.where(step < 0, inside - step - 1, np.where(step > 0, step - inside, 0.0))
-                         for step in range(-REACH, REACH + 1)], axis=-1) ** 2
-        cost = sum(gaps[:, :, k, STEPS[:, k] + REACH] for k in range(PROJECTIONS))
-        order = np.argsort(cost, axis=-1, kind="stable")
-        return np.take_along_axis(self.number(cells[:, :, None] + STEPS), order, axis=-1)
+    def probes(self, vectors: np.ndarray, count: int | None = None) -> np.ndarray:
+        """The first ``count`` buckets around each vector, likeliest first: ``(tables, vectors, count)``."""
+        found = []
+        for at in range(0, len(vectors), 256):
+            places = self.places(vectors[at:at + 256])
+            cells = np.floor(places)
+            inside = places - cells
+            gaps = np.stack([np.where(step < 0, inside - step - 1, np.where(step > 0, step - inside, 0.0))
+                             for step in range(-self.reach, self.reach + 1)], axis=-1) ** 2
+            cost = sum(gaps[:, :, k, self.steps[:, k] + self.reach] for k in range(self.steps.shape[1]))
+            order = np.argsort(cost, axis=-1, kind="stable")[:, :, :count]
+            # The number of a cell is linear in its coordinates.
+            found.append(self.number(cells)[:, :, None] + self.number(self.steps)[order])
+        return np.concatenate(found, axis=1)
+
+
+def fit_hashes(asked: np.ndarray, near: np.ndarray, sample: np.ndarray, n_rows: int, n_queries: int,
+               recall: float, seed: int) -> tuple[Hashes, int]:
+    """The cheapest hashes and number of probes per table that find ``recall`` of the pairs ``asked``, ``near``.
+
+    ``sample`` holds rows of the table; the cost is that of ``n_queries`` searches among ``n_rows`` rows.
+    """
+    best = None
+    for shape in SHAPES:
+        hashes = Hashes(asked.shape[1], seed, *shape)
+        around = hashes.probes(asked)
+        hits = around == hashes.buckets(near)[:, :, None]
+        first = np.where(hits.any(axis=2), hits.argmax(axis=2), len(hashes.steps)).min(axis=0)
+        probes = int(np.quantile(first, recall, method="higher")) + 1
+        if probes > len(hashes.steps) and best:
+            continue
+        probes = min(probes, len(hashes.steps))
+        scored = sum(np.isin(rows, looked).sum() for rows, table in zip(hashes.buckets(sample), around)
+                     for looked in table[:, :probes]) / len(asked) / len(sample)
+        cost = n_queries * n_rows * scored + MOVE_COST * shape[0] * (n_queries * probes + n_rows)
+        if best is None or cost < best[0]:
+            best = cost, hashes, probes
+    return best[1:]
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -91,8 +140,9 @@ def nearest_in_group(k: int):
                     near = near[ids[near] != own[i]]
                     score = (matrix[near] * asked[i]).sum(axis=1) / (lengths[near] * sizes[i])
                     best = np.lexsort((ids[near], -score))[:k]
-                    out.append(pd.DataFrame({"query_id": own[i], "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                    out.append((np.full(len(best), own[i]), ids[near][best], score[best]))
+        columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     return search
 
@@ -155,18 +205,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     if truth.empty:
         return ranked(asked.limit(0).select(F.col("id").alias("query_id"), F.col("id").alias("vec_id"),
                                             F.lit(0.0).alias("score")), k)
-    hashes = Hashes(len(truth["near"].iloc[0]), seed)
-    around = hashes.probes(np.stack(truth["vector"].to_numpy()))
-    hits = around == hashes.buckets(np.stack(truth["near"].to_numpy()))[:, :, None]
-    first = np.where(hits.any(axis=2), hits.argmax(axis=2), len(STEPS)).min(axis=0)
-    probes = int(min(len(STEPS), np.quantile(first, recall, method="higher") + 1))
+    n_rows = rows.count()
+    # Bounded: about SAMPLE rows, whatever the size of the table.
+    sample = rows.filter(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(math.ceil(n_rows / SAMPLE))) == 0).select("vector").toArrow()
+    sample = np.stack(sample["vector"].to_numpy()) if len(sample) else np.stack(truth["near"].to_numpy())
+    hashes, probes = fit_hashes(np.stack(truth["vector"].to_numpy()), np.stack(truth["near"].to_numpy()), sample,
+                                n_rows, asked.count(), recall, seed)
 
     def hashed(of_query: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     matrix = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
-                    found = hashes.probes(matrix)[:, :, :probes] if of_query else hashes.buckets(matrix)[:, :, None]
+                    found = hashes.probes(matrix, probes) if of_query else hashes.buckets(matrix)[:, :, None]
                     flat = found.transpose(1, 0, 2).reshape(len(matrix), -1)
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(flat), pa.list_(pa.int64()))],
                                                      ["id", "vector", "buckets"])
@@ -184,9 +235,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
         return df.groupBy("hashed", "bucket").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias(name))
 
     index, looking = placed(rows, False), placed(asked, True)
-    # One small row per bucket, and there are only so many buckets around the unit sphere.
-    sizes = F.broadcast(tables.materialise(
-        pieces(index, "parts").join(pieces(looking, "blocks"), ["hashed", "bucket"]), "bucket-sizes"))
+    # One small row per bucket; Spark chooses the join by their size, since finer buckets are many.
+    sizes = tables.materialise(
+        pieces(index, "parts").join(pieces(looking, "blocks"), ["hashed", "bucket"]), "bucket-sizes")
     held = (index.join(sizes, ["hashed", "bucket"]).withColumn("part", piece(F.col("parts")))
             .withColumn("block", every(F.col("blocks"))).drop("parts", "blocks"))
     looking = (looking.join(sizes, ["hashed", "bucket"]).withColumn("block", piece(F.col("blocks")))
