@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tripcast.llm.phrases import mine_phrases
+from tripcast.llm.phrases import TABLE_WORDS, count_pairs, mine_phrases
 from tests.llm.conftest import DOCS
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -69,3 +70,13 @@ def test_phrases_match_a_plain_count(spark, top, least):
 def test_documents_without_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], DOCS)).count() == 0
     assert mine_phrases(spark.createDataFrame([(1, "one two three", None, None, None)], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_counts_of_many_tasks_are_added_up_in_blocks(spark, buckets):
+    texts = spark.createDataFrame([(1, "a b c"), (1, "a b d"), (2, "a b"), (1, "x a b")], "lang long, text string").repartition(4)
+    everything = np.full(TABLE_WORDS, 2 ** 64 - 1, np.uint64)
+    pairs = count_pairs(texts, everything, buckets, least=2)
+    assert [(row.lang, len(row.phrase), row.n) for row in pairs.collect()] == [(1, 2, 3)]
+    shuffled = pairs._jdf.queryExecution().analyzed().toString()
+    assert "block" in shuffled  # rare phrases take no row of their own in the shuffle

@@ -19,7 +19,9 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[0x20, 0x09]] = True
 COUNTS = "lang long, phrase array<long>, n long"
+#: Counts that a task packs at a time, and occurrences of words for each bucket of counts.
+PACKED, BUCKET_WORDS = 1 << 19, 1 << 21
 
 
 def joined(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -83,7 +87,7 @@ class Words:
         hashes, self.first = word_hashes(self.data, WORD_ENDS)
         ends = np.cumsum([len(text) + 1 for text in texts])
         self.lang = langs[np.searchsorted(ends, self.first, side="right")]
-        self.piece = np.cumsum(PIECE_ENDS[np.frombuffer(self.data, np.uint8)])[self.first]
+        self.piece = np.cumsum(PIECE_ENDS[np.frombuffer(self.data, np.uint8)], dtype=np.int32)[self.first]
         self.hashes = mix(hashes + self.lang.view(np.uint64) * GOLDEN)
         self.paired: np.ndarray | None = None
 
@@ -113,29 +117,84 @@ class Words:
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     """``(lang, text)`` batches in slices of bounded size; a single long text is a slice of its own."""
     for batch in batches:
-        langs = batch.column(0).to_numpy()
-        texts = batch.column(1).cast(pa.binary()).fill_null(b"").to_pylist()
+        langs, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).fill_null(b"")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(texts):
-            to, held = at, 0
-            while to < len(texts) and (to == at or held + len(texts[to]) <= SLICE_BYTES):
-                held += len(texts[to])
-                to += 1
-            yield Words(texts[at:to], langs[at:to])
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield Words(texts[at:to].to_pylist(), langs[at:to])
             at = to
 
 
-def phrase_rows(words: Words, starts: np.ndarray, size: int) -> pa.RecordBatch:
-    """Counts of the phrases of ``size`` words that begin at ``starts``."""
-    _, first, counts = np.unique(words.keys(starts, size), return_index=True, return_counts=True)
-    flat = words.hashes[starts[first][:, None] + np.arange(size)].ravel().view(np.int64)
-    phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * size, pa.int32()), pa.array(flat))
-    return pa.RecordBatch.from_arrays([pa.array(words.lang[starts[first]]), phrases, pa.array(counts)],
-                                      ["lang", "phrase", "n"])
+def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different key, and how often it occurs or the sum of its ``counts``."""
+    number, different = pd.factorize(keys)
+    at = np.empty(len(different), np.int64)
+    at[number] = np.arange(len(keys))
+    return at, np.bincount(number, counts, len(different)).astype(np.int64)
 
 
-def added(texts: DataFrame, run) -> DataFrame:
-    return texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+def phrase_counts(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
+    """Counts of the phrases of ``size`` words that begin at ``starts``: lines of language, count and words."""
+    at, counts = tally(words.keys(starts, size))
+    first = starts[at]
+    return np.column_stack((words.lang[first], counts, words.hashes[first[:, None] + np.arange(size)].view(np.int64)))
+
+
+def phrase_rows(counts: np.ndarray) -> pa.RecordBatch:
+    """Lines of :func:`phrase_counts` as rows of ``COUNTS``."""
+    size = counts.shape[1] - 2
+    phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * size, pa.int32()), pa.array(counts[:, 2:].ravel()))
+    return pa.RecordBatch.from_arrays([pa.array(counts[:, 0]), phrases, pa.array(counts[:, 1])], ["lang", "phrase", "n"])
+
+
+def packed(counts: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Counts as ``(bucket, size, block)`` rows; those of one phrase always go to the same bucket."""
+    held: dict[int, list[np.ndarray]] = {}
+
+    def rows(size: int) -> pa.RecordBatch:
+        lines = np.concatenate(held.pop(size))
+        bucket = (phrase_keys(lines[:, 2:].view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        found, first = np.unique(bucket[order], return_index=True)
+        blocks = [part.tobytes() for part in np.split(lines[order], first[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), size, np.int32)), pa.array(blocks, pa.binary())],
+                                          ["bucket", "size", "block"])
+
+    for lines in counts:
+        if len(lines):
+            size = lines.shape[1] - 2
+            held.setdefault(size, []).append(lines)
+            if sum(map(len, held[size])) > PACKED:
+                yield rows(size)
+    for size in list(held):
+        yield rows(size)
+
+
+def added(texts: DataFrame, count, buckets: int, least: int) -> DataFrame:
+    """The phrases that ``count`` finds at least ``least`` times in all slices of the texts together.
+
+    Most phrases of a large corpus are rare, so there are nearly as many counts as words. They
+    are shuffled in blocks and added up with numpy, a bucket at a time, and only frequent ones become rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed((lines for words in slices(batches) for lines in count(words)), buckets)
+
+    def add(bucket: pa.Table) -> pa.Table:
+        found = []
+        for size in pc.unique(bucket["size"]).to_pylist():
+            blocks = bucket.filter(pc.equal(bucket["size"], size))["block"]
+            lines = np.concatenate([np.frombuffer(block.as_buffer(), np.int64) for block in blocks]).reshape(-1, size + 2)
+            at, counts = tally(phrase_keys(lines[:, 2:].view(np.uint64)), lines[:, 1])
+            frequent = np.flatnonzero(counts >= least)
+            lines = lines[at[frequent]]
+            lines[:, 1] = counts[frequent]
+            found.append(phrase_rows(lines))
+        return pa.Table.from_batches(found)
+
+    return texts.mapInArrow(run, "bucket int, size int, block binary").groupBy("bucket").applyInArrow(add, COUNTS)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -143,44 +202,41 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in slices(batches):
-            yield phrase_rows(words, np.arange(len(words.hashes)), 1)
-            langs, totals = np.unique(words.lang, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array([[]] * len(langs), pa.list_(pa.int64())),
-                                              pa.array(totals)], ["lang", "phrase", "n"])
+            yield phrase_rows(phrase_counts(words, np.arange(len(words.hashes)), 1))
+            at, totals = tally(words.lang)
+            yield phrase_rows(np.column_stack((words.lang[at], totals)))
 
-    return added(texts, run)
+    return texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Counts of all phrases of two words that are both noted in ``frequent``."""
+def count_pairs(texts: DataFrame, frequent: np.ndarray, buckets: int, least: int) -> DataFrame:
+    """Counts from ``least`` on of all phrases of two words that are both noted in ``frequent``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in slices(batches):
-            known = noted(shared.value, words.hashes)
-            starts = words.starts(2)
-            yield phrase_rows(words, starts[known[starts] & known[starts + 1]], 2)
+    def count(words: Words) -> Iterator[np.ndarray]:
+        known = noted(shared.value, words.hashes)
+        starts = words.starts(2)
+        yield phrase_counts(words, starts[known[starts] & known[starts + 1]], 2)
 
-    return added(texts, run)
+    return added(texts, count, buckets, least)
 
 
-def count_longer(texts: DataFrame, pairs: np.ndarray, grown: dict[int, np.ndarray]) -> DataFrame:
-    """Counts of longer phrases of frequent ``pairs``.
+def count_longer(texts: DataFrame, pairs: np.ndarray, grown: dict[int, np.ndarray], buckets: int, least: int) -> DataFrame:
+    """Counts from ``least`` on of longer phrases of frequent ``pairs``.
 
     For each ``size`` in ``grown`` these are the phrases whose first or last ``size - 1``
     words are noted there. All occurrences of a phrase are counted, or none.
     """
     shared = texts.sparkSession.sparkContext.broadcast((pairs, grown))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(words: Words) -> Iterator[np.ndarray]:
         frequent, tables_ = shared.value
-        for words in slices(batches):
-            for size, table in tables_.items():
-                starts = words.starts(size, frequent)
-                wanted = (noted(table, words.keys(starts, size - 1)) | noted(table, words.keys(starts + 1, size - 1)))
-                yield phrase_rows(words, starts[wanted], size)
+        for size, table in tables_.items():
+            starts = words.starts(size, frequent)
+            wanted = (noted(table, words.keys(starts, size - 1)) | noted(table, words.keys(starts + 1, size - 1)))
+            yield phrase_counts(words, starts[wanted], size)
 
-    return added(texts, run)
+    return added(texts, count, buckets, least)
 
 
 def share(part: Column, whole: Column) -> Column:
@@ -226,12 +282,16 @@ def phrase_texts(texts: DataFrame, found: DataFrame, pairs: np.ndarray, longest:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, tables_ = shared.value
+        given = {size: np.zeros(0, np.uint64) for size in tables_}  # each task gives a phrase once
         for words in slices(batches):
             for size, table in tables_.items():
                 starts = words.starts(size, frequent)
                 keys = words.keys(starts, size)
                 hits = np.flatnonzero(noted(table, keys))
-                hits = starts[hits[np.unique(keys[hits], return_index=True)[1]]]
+                hits = hits[tally(keys[hits])[0]]
+                hits = hits[~np.isin(keys[hits], given[size])]
+                given[size] = np.concatenate((given[size], keys[hits]))
+                hits = starts[hits]
                 phrases = [words.hashes[at:at + size].view(np.int64) for at in hits]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(phrases, pa.list_(pa.int64())), pa.array([words.text(at, size) for at in hits], pa.string())],
@@ -255,7 +315,9 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = named.select(F.xxhash64("name").alias("lang"), "text")
     words = tables.materialise(count_words(texts).filter((F.col("n") >= least) | (F.size("phrase") == 0)), "words")
     frequent = words.filter("size(phrase) = 1")
-    pairs = tables.materialise(count_pairs(texts, table_of(frequent)).filter(F.col("n") >= least), "pairs")
+    total = words.filter("size(phrase) = 0").agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + total // BUCKET_WORDS
+    pairs = tables.materialise(count_pairs(texts, table_of(frequent), buckets, least), "pairs")
     counts, pair_table = frequent.unionByName(pairs), table_of(pairs)
     ranked_pairs = tables.materialise(scored(pairs, counts), "pair-scores")
     open_, answers, depth = texts, [], 2 * top
@@ -275,7 +337,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             for k in range(1, size - 2):  # without its first k words a phrase may be one that growth passed by
                 rest = F.slice("phrase", F.lit(k + 1), F.lit(size - k - 1))
                 grown[size - k] = table_of(growing.select(rest.alias("phrase")))
-            last = tables.materialise(count_longer(open_, pair_table, grown).filter(F.col("n") >= least), "longer")
+            last = tables.materialise(count_longer(open_, pair_table, grown, buckets, least), "longer")
             known = known.unionByName(last).distinct()
             last = last.filter(F.size("phrase") == size)
         phrases = known.filter("size(phrase) > 1").join(langs, "lang", "left_semi")
