@@ -38,7 +38,7 @@ WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[0x20, 0x09]] = True
 COUNTS = "lang long, phrase array<long>, n long"
 #: Counts that a task packs at a time, and occurrences of words for each bucket of counts.
-PACKED, BUCKET_WORDS = 1 << 19, 1 << 21
+PACKED, BUCKET_WORDS = 1 << 19, 1 << 19
 
 
 def joined(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
