@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tripcast.plans import sessions, sketches
+from tripcast.operators import partitions
+from tripcast.plans import sessions, sketches, visits
 from tests.oracle import assert_same_rows
 
 ACTIONS = [f"act{i}" for i in range(40)]
@@ -71,3 +72,13 @@ def test_scans_are_pruned_and_filtered(spark, skewed_log):
                sessions.session_features(spark, skewed_log)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_longer_logs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 100)
+    # A made-up log: 50 users, an action a minute.
+    log = spark.range(5000).selectExpr(
+        "concat('u', id % 50) AS user_id", "timestamp_ntz '2014-01-01 00:00:00' + make_dt_interval(0, 0, id) AS event_time",
+        "concat('a', id % 9) AS action", "'view' AS action_type", "'Phone' AS device_type", "date '2014-01-05' AS load_date")
+    assert visits.distinct_actions(log).rdd.getNumPartitions() == 50
+    assert visits.visits_of(log).agg({"actions": "sum"}).first()[0] == 5000
