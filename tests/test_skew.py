@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tripcast.operators import partitions
-from tripcast.plans import sessions, sketches, visits
+from tripcast.plans import sessions, sketches, visits, weekly_rows
 from tests.oracle import assert_same_rows
 
 ACTIONS = [f"act{i}" for i in range(40)]
@@ -82,3 +82,14 @@ def test_longer_logs_get_more_tasks(spark, monkeypatch):
         "concat('a', id % 9) AS action", "'view' AS action_type", "'Phone' AS device_type", "date '2014-01-05' AS load_date")
     assert visits.distinct_actions(log).rdd.getNumPartitions() == 50
     assert visits.visits_of(log).agg({"actions": "sum"}).first()[0] == 5000
+
+
+def test_weeks_of_an_account_are_not_shuffled(spark):
+    # Made-up accounts and actions.
+    users = spark.range(200).selectExpr("concat('u', id) AS id", "'2014-01-01' AS date_account_created", "CAST(NULL AS string) AS date_first_booking")
+    log = users.selectExpr("id AS user_id", "timestamp_ntz '2014-02-01 10:00:00' AS event_time", "'a' AS action", "'view' AS action_type",
+                           "'Phone' AS device_type", "date '2014-02-02' AS load_date")
+    rows = weekly_rows.weekly_rows_of(users, log)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+    assert rows.count() == 200 * 52 and rows.agg({"actions": "max"}).first()[0] == 1

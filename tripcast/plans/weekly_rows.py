@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import dates
-from tripcast.plans.visits import ACTION_COLUMNS, BOOKING_REQUEST
+from tripcast.operators.partitions import spread
+from tripcast.plans.visits import ACTION_COLUMNS, BOOKING_REQUEST, DAY
 from tripcast.sources import tables
 
 FIRST_WEEK, LAST_WEEK = dt.date(2014, 1, 6), dt.date(2014, 12, 29)
@@ -51,9 +52,11 @@ def account_weeks(users: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 def weekly_activity(log: DataFrame) -> DataFrame:
     """Per user and week from which they are known: counts of actions, and the latest one."""
-    actions = (log.filter("user_id IS NOT NULL AND event_time IS NOT NULL")
-               .groupBy(*ACTION_COLUMNS).agg(F.min("load_date").alias("loaded")))
-    day = F.to_date("event_time")
+    dated = (log.filter("user_id IS NOT NULL AND event_time IS NOT NULL")
+             .select(*ACTION_COLUMNS, "load_date", F.to_date("event_time").alias("day")))
+    # A user's day lies in one partition, so it is added up there before anything else is shuffled.
+    actions = spread(dated, log.count(), *DAY).groupBy(*ACTION_COLUMNS, "day").agg(F.min("load_date").alias("loaded"))
+    day = F.col("day")
     known = F.next_day(F.greatest(day, F.col("loaded")), "Mon")
     return actions.groupBy(F.col("user_id").alias("id"), known.alias("week_start")).agg(
         F.count(F.lit(1)).alias("actions"), F.count_if(F.next_day(day, "Mon") == known).alias("actions_last_week"),
@@ -63,7 +66,10 @@ def weekly_activity(log: DataFrame) -> DataFrame:
 
 def weekly_rows_of(users: DataFrame, log: DataFrame, first: dt.date = FIRST_WEEK, last: dt.date = LAST_WEEK) -> DataFrame:
     """Training rows for the Mondays from ``first`` to ``last``, both Mondays."""
-    both = account_weeks(users, first, last).unionByName(weekly_activity(log), allowMissingColumns=True)
+    # Accounts are shuffled before they become dozens of weeks each; all that follows stays within the user's partition.
+    size = users.count() * ((last - first).days // 7 + 1)
+    weeks = account_weeks(spread(users.select("id", "date_account_created", "date_first_booking"), size, "id"), first, last)
+    both = weeks.unionByName(spread(weekly_activity(log), size, "id"), allowMissingColumns=True)
     merged = both.groupBy("id", "week_start").agg(
         *[F.max(c).alias(c) for c in ("account_days", "books", "last_action")],
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("actions", "actions_last_week", "booking_requests")])
