@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tripcast.operators import partitions
-from tripcast.plans import sessions, sketches, visits, weekly_rows
+from tripcast.plans import session_reports, sessions, sketches, visits, weekly_rows
 from tests.oracle import assert_same_rows
 
 ACTIONS = [f"act{i}" for i in range(40)]
@@ -93,3 +93,13 @@ def test_weeks_of_an_account_are_not_shuffled(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Generate")]
     assert rows.count() == 200 * 52 and rows.agg({"actions": "max"}).first()[0] == 1
+
+
+def test_distinct_rows_are_counted_after_the_shuffle_only(spark):
+    # A made-up log: every row twice.
+    log = spark.range(600).selectExpr("concat('u', id % 300) AS user_id", *[f"concat('v', id % {i}) AS {name}" for i, name in enumerate(
+        ("action", "action_type", "action_detail", "device_type"), 2)], "CAST(id % 300 AS double) AS secs_elapsed")
+    found = session_reports.dedupe_sessions_of(log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert [tuple(row) for row in found.groupBy("copies").count().collect()] == [(2, 300)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.operators.joins import join_fill_zero
+from tripcast.operators.partitions import spread
 from tripcast.sources import tables
 
 
@@ -133,8 +134,17 @@ SELECT user_id, rank::INT AS rank, action, rows FROM r WHERE rank <= 3
 LOG_COLUMNS = ["user_id", "action", "action_type", "action_detail", "device_type", "secs_elapsed"]
 
 
+#: Most log rows that a task counts on average. They are not sorted, so more fit than elsewhere; up to 200
+#: partitions, Spark also writes the shuffle without sorting and spilling it first.
+DISTINCT_ROWS = 5_000_000
+
+
 def dedupe_sessions_of(sessions: DataFrame) -> DataFrame:
-    return sessions.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rows with their number of copies.
+
+    Most rows occur once, so counting before the shuffle would fill memory and disk without making them fewer.
+    """
+    return spread(sessions, sessions.count(), *LOG_COLUMNS, task_rows=DISTINCT_ROWS).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
