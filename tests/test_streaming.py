@@ -101,3 +101,18 @@ def test_result_tables_are_compacted(spark, tmp_path):
     found = table.read(spark, "k string, n bigint")
     assert {r.k: r.n for r in found.collect()} == {"a": 7, **{f"only {i}": i for i in range(8)}}
     assert {file.split("batch_id=")[1][0] for file in found.inputFiles()} == {"5", "6", "7"}
+
+
+def test_seen_rows_are_not_counted_unless_asked_for(spark):
+    before = spark.conf.get(ss.COUNT_KEYS_CONF, None)
+    try:
+        spark.conf.unset(ss.COUNT_KEYS_CONF)
+        ss.keep_state_on_disk(spark)
+        assert spark.conf.get(ss.COUNT_KEYS_CONF) == "false"
+        spark.conf.set(ss.COUNT_KEYS_CONF, "true")
+        ss.keep_state_on_disk(spark)
+        assert spark.conf.get(ss.COUNT_KEYS_CONF) == "true"
+    finally:
+        spark.conf.unset(ss.COUNT_KEYS_CONF)
+        if before is not None:
+            spark.conf.set(ss.COUNT_KEYS_CONF, before)
